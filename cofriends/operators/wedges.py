@@ -23,13 +23,22 @@ from pyspark.sql import functions as F
 DEFAULT_BLOCK_SIZE = 1024
 
 
-def _with_blocks(edges: DataFrame, keys: Sequence[str], block_size: int) -> DataFrame:
-    """Add ``_blocks`` (blocks of the key) and ``_blk`` (this person's block)."""
+def hub_blocks(edges: DataFrame, keys: Sequence[str], block_size: int) -> DataFrame:
+    """``keys, _blocks`` for the keys with more than ``block_size`` listers.
+
+    Only hubs appear, so the table is small whenever hubs are rare; the join
+    that attaches it is left to adaptive execution, which broadcasts it once
+    its real size is known and keeps a shuffle join otherwise.
+    """
     listers = edges.groupBy(*keys).agg(F.count(F.lit(1)).alias("_listers"))
-    # Only keys with more than block_size listers are hubs; the rest keep one block.
-    hubs = listers.where(F.col("_listers") > block_size).select(
+    return listers.where(F.col("_listers") > block_size).select(
         *keys, F.ceil(F.col("_listers") / F.lit(block_size)).cast("int").alias("_blocks")
     )
+
+
+def _with_blocks(edges: DataFrame, keys: Sequence[str], block_size: int, hubs: DataFrame | None = None) -> DataFrame:
+    """Add ``_blocks`` (blocks of the key) and ``_blk`` (this person's block)."""
+    hubs = hub_blocks(edges, keys, block_size) if hubs is None else hubs
     blocked = edges.join(hubs, list(keys), "left").withColumn("_blocks", F.coalesce("_blocks", F.lit(1)))
     return blocked.withColumn("_blk", F.pmod(F.xxhash64("person"), F.col("_blocks")).cast("int"))
 
@@ -96,21 +105,20 @@ def pair_with_block_split(
     keys: Sequence[str] = ("friend",),
     block_size: int = DEFAULT_BLOCK_SIZE,
 ) -> DataFrame:
-    """Join ``probe`` rows with ``build`` rows sharing a key, splitting hub keys.
+    """Join ``probe`` people with ``build`` people sharing a key, splitting hub keys.
 
     ``build`` is hashed into blocks per key (as in :func:`pair_up`) and each
     probe row is copied to every block of its key, so a hub key of ``build``
-    is spread over ``ceil(d / block_size)`` join keys.  Returns the keys plus
-    ``person`` from probe as ``_x`` and from build as ``_y``, with the other
-    build columns kept.
+    is spread over ``ceil(d / block_size)`` join keys.  Returns the keys,
+    ``_x`` (the probe person), ``_y`` (the build person) and the other build
+    columns.
     """
     keys = list(keys)
-    blocked = _with_blocks(build, keys, block_size)
-    blocks = blocked.select(*keys, "_blocks").distinct()
-    probe_rows = probe.join(blocks, keys, "left").select(
+    hubs = hub_blocks(build, keys, block_size)
+    build_rows = _with_blocks(build, keys, block_size, hubs).withColumnRenamed("person", "_y").drop("_blocks")
+    probe_rows = probe.join(hubs, keys, "left").select(
         *keys,
         F.col("person").alias("_x"),
         F.explode(F.sequence(F.lit(0), F.coalesce("_blocks", F.lit(1)) - 1)).alias("_blk"),
     )
-    build_rows = blocked.withColumnRenamed("person", "_y").drop("_blocks")
     return probe_rows.join(build_rows, [*keys, "_blk"]).drop("_blk")
