@@ -172,12 +172,15 @@ def wedge_total(adjacency_people: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
-def approx_pair_count(edges: DataFrame, relative_sd: float = 0.004, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+def approx_pair_count(edges: DataFrame, relative_sd: float = 0.007, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
     """Estimate the number of pairs sharing a friend without grouping them.
 
     Each wedge feeds its pair's hash into a HyperLogLog++ sketch that is
-    merged map-side, so no pair is ever shuffled.  ``n_wedges`` counts the
-    same rows exactly and bounds the pair count from above.
+    merged map-side, so no pair is ever shuffled.  The default relative
+    standard deviation (0.007, a sketch of 2^15 registers, about 0.6% in
+    practice) keeps the estimate within 2% of the exact count by more than
+    three deviations.  ``n_wedges`` counts the same rows exactly and bounds
+    the pair count from above.
     """
     pair_hash = F.xxhash64("person_a", "person_b")
     return wedges(edges, block_size=block_size).agg(

@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cofriends.operators import distinct_edges, friend_sets
 from cofriends.sources import page_adjacency, parse_friend_lines, read_table
+from cofriends.sources.lines import spread
 from cofriends.sources.tables import FRIEND_LINES, FRIEND_LISTS, PAIR_REQUESTS, ROSTERS, SAVED_INDEX_LINES
 
 
 def friend_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, FRIEND_LINES)
+    return spread(read_table(spark, tables_dir, FRIEND_LINES))
 
 
 def friend_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, FRIEND_LISTS)
+    return spread(read_table(spark, tables_dir, FRIEND_LISTS))
 
 
 def rosters(spark: SparkSession, tables_dir: str) -> DataFrame:

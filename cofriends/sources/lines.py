@@ -61,6 +61,19 @@ def number_lines(raw: DataFrame) -> DataFrame:
     )
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input read as fewer partitions than the cluster has cores.
+
+    An unsplittable file (one Parquet row group, one gzip file) is read by a
+    single task; parsing and deduplicating its lines then runs on one core.
+    Large inputs already have more partitions than cores and pass unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def with_pieces(lines: DataFrame) -> DataFrame:
     return lines.withColumn("_pieces", comma_pieces("value"))
 
