@@ -31,7 +31,7 @@ def _col(c: Column | str) -> Column:
 
 def comma_pieces(value: Column | str) -> Column:
     """The non-empty comma-separated pieces of a line, nothing trimmed."""
-    return F.filter(F.split(_col(value), ",", -1), lambda piece: piece != "")
+    return F.array_remove(F.split(_col(value), ",", -1), "")
 
 
 def list_tokens(piece: Column | str) -> Column:
@@ -41,7 +41,7 @@ def list_tokens(piece: Column | str) -> Column:
     Java's single-character fast path instead of compiling a regex per row.
     """
     spaced = F.translate(_col(piece), LIST_SEPARATORS, " " * len(LIST_SEPARATORS))
-    return F.filter(F.split(spaced, " ", -1), lambda token: token != "")
+    return F.array_remove(F.split(spaced, " ", -1), "")
 
 
 def malformed_reason(pieces: Column | str) -> Column:
@@ -105,7 +105,7 @@ def index_members(value: Column | str) -> Column:
     v = _col(value)
     tab_at = F.instr(v, "\t")
     rest = F.when(tab_at > 0, F.substr(v, tab_at + 1)).otherwise(F.lit(""))
-    return F.filter(F.split(rest, ",", -1), lambda m: m != "")
+    return F.array_remove(F.split(rest, ",", -1), "")
 
 
 def utc_date(ts: Column | str) -> Column:

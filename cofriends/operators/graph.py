@@ -43,14 +43,14 @@ def friend_sets(adjacency: DataFrame) -> DataFrame:
     edges = adjacency.select("person", F.explode_outer("friends").alias("friend")).distinct()
     return (
         edges.groupBy("person")
-        .agg(F.array_sort(F.collect_list("friend")).alias("friends"))
+        .agg(F.sort_array(F.collect_list("friend")).alias("friends"))
         .withColumn("n_friends", F.size("friends").cast("long"))
     )
 
 
 def sort_index_members(index: DataFrame) -> DataFrame:
     """Sort each member list as strings, so that a pair has one spelling."""
-    return index.withColumn("people", F.array_sort("people"))
+    return index.withColumn("people", F.sort_array("people"))
 
 
 def build_index(adjacency: DataFrame) -> DataFrame:
@@ -64,7 +64,7 @@ def build_index(adjacency: DataFrame) -> DataFrame:
     counts = listing_counts(adjacency)
     return (
         counts.groupBy("friend")
-        .agg(F.array_sort(F.flatten(F.collect_list(F.array_repeat("person", F.col("n").cast("int"))))).alias("people"))
+        .agg(F.sort_array(F.flatten(F.collect_list(F.array_repeat("person", F.col("n").cast("int"))))).alias("people"))
         .withColumn("n_people", F.size("people").cast("long"))
     )
 
@@ -73,7 +73,7 @@ def distinct_index(edges: DataFrame) -> DataFrame:
     """Index over distinct edges: ``friend, people, n_people`` with each person once."""
     return (
         edges.groupBy("friend")
-        .agg(F.array_sort(F.collect_list("person")).alias("people"))
+        .agg(F.sort_array(F.collect_list("person")).alias("people"))
         .withColumn("n_people", F.size("people").cast("long"))
     )
 

@@ -21,7 +21,7 @@ from cofriends.operators.wedges import DEFAULT_BLOCK_SIZE, pair_up, wedges
 def collect_common_friends(pair_friends: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
     """Group wedges by pair into a sorted ``common_friends`` list."""
     return pair_friends.groupBy(*group_cols, "person_a", "person_b").agg(
-        F.array_sort(F.collect_list("friend")).alias("common_friends")
+        F.sort_array(F.collect_list("friend")).alias("common_friends")
     )
 
 
@@ -52,7 +52,7 @@ def common_friends_with_duplicates(listings: DataFrame, block_size: int = DEFAUL
         paired.select("person_a", "person_b", "friend", times.alias("_times"))
         .where(F.col("_times") > 0)
         .groupBy("person_a", "person_b")
-        .agg(F.array_sort(F.flatten(F.collect_list(F.array_repeat("friend", F.col("_times"))))).alias("common_friends"))
+        .agg(F.sort_array(F.flatten(F.collect_list(F.array_repeat("friend", F.col("_times"))))).alias("common_friends"))
     )
 
 
@@ -72,7 +72,7 @@ def pairs_with_min_common(edges: DataFrame, k: int = 5, block_size: int = DEFAUL
     return (
         wedges(edges, block_size=block_size)
         .groupBy("person_a", "person_b")
-        .agg(F.array_sort(F.collect_list("friend")).alias("common_friends"), F.count(F.lit(1)).alias("n_common"))
+        .agg(F.sort_array(F.collect_list("friend")).alias("common_friends"), F.count(F.lit(1)).alias("n_common"))
         .where(F.col("n_common") >= k)
     )
 
@@ -110,7 +110,7 @@ def common_friends_of_person(edges: DataFrame, person: str) -> DataFrame:
     return (
         others.join(theirs, "friend", "left_semi")
         .groupBy("person")
-        .agg(F.array_sort(F.collect_list("friend")).alias("common_friends"))
+        .agg(F.sort_array(F.collect_list("friend")).alias("common_friends"))
     )
 
 

@@ -94,7 +94,7 @@ def padded_id_collisions(adjacency: DataFrame) -> DataFrame:
     spellings = _ids(adjacency).select("id").where(is_ascii_digits("id")).distinct()
     return (
         spellings.groupBy(strip_leading_zeros("id").alias("canonical"))
-        .agg(F.array_sort(F.collect_list("id")).alias("spellings"))
+        .agg(F.sort_array(F.collect_list("id")).alias("spellings"))
         .withColumn("n_spellings", F.size("spellings").cast("long"))
         .where(F.col("n_spellings") >= 2)
     )
