@@ -116,3 +116,19 @@ def test_lenient_job_quarantines_bad_rows(spark, tmp_path):
     assert result == {("100", "200"): ["9"]}
     bad = sorted((r["line_no"], r["value"], r["reason"]) for r in spark.read.parquet(quarantine).collect())
     assert bad == [(2, "", "empty"), (3, "100", "no_list"), (4, ",,", "empty"), (6, "\r", "no_list")]
+
+
+def test_command_line_runs_the_jobs(spark, tmp_path):
+    from cofriends.__main__ import main
+
+    write_text_files(tmp_path / "in", SAMPLE_FILES)
+    out, index, again = tmp_path / "out", tmp_path / "index", tmp_path / "again"
+    assert main(["all-pairs", str(tmp_path / "in"), str(out), "--index", str(index), "--files", "2"]) == 0
+    assert main(["from-index", str(index), str(again)]) == 0
+    first = read_lines(spark, out)
+    assert len(first) == len(SAMPLE_ANSWER)
+    assert sorted(first) == sorted(read_lines(spark, again))
+    assert first[0] == "([100,200],[300,400])"
+    roster_out = tmp_path / "roster"
+    assert main(["roster", str(tmp_path / "in"), str(roster_out), "--members", "100,200,600"]) == 0
+    assert sorted(read_lines(spark, roster_out)) == ["([100,200],[300,400])", "([200,600],[100])"]
