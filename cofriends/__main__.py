@@ -1,14 +1,15 @@
 """Command line: run a common-friends job over folders of exported text files.
 
-    spark-submit -m cofriends all-pairs   INPUT OUTPUT [--index DIR] [--files N]
-    spark-submit -m cofriends lenient     INPUT OUTPUT --quarantine DIR
-    spark-submit -m cofriends roster      INPUT OUTPUT --members 100,200,300
-    spark-submit -m cofriends build-index INPUT INDEX
-    spark-submit -m cofriends from-index  INDEX OUTPUT
+    python -m cofriends all-pairs   INPUT OUTPUT [--index DIR] [--files N]
+    python -m cofriends lenient     INPUT OUTPUT --quarantine DIR
+    python -m cofriends roster      INPUT OUTPUT --members 100,200,300
+    python -m cofriends build-index INPUT INDEX
+    python -m cofriends from-index  INDEX OUTPUT
 
 INPUT is a file, folder or glob of ``person, f1 f2 ...`` lines; OUTPUT is
-replaced by ``([a,b],[f1,f2])`` lines in key order.  The session comes from
-spark-submit (or a local one when run with plain ``python -m``).
+replaced by ``([a,b],[f1,f2])`` lines in key order.  The session is the one
+``SparkSession.builder`` finds: the cluster of ``spark-submit`` (pass the
+package with ``--py-files``) or a local one under plain ``python -m``.
 """
 
 from __future__ import annotations
