@@ -6,6 +6,7 @@
     python -m cofriends build-index INPUT INDEX
     python -m cofriends from-index  INDEX OUTPUT
 
+Add ``--replace`` before the command to replace output folders that exist.
 INPUT is a file, folder or glob of ``person, f1 f2 ...`` lines; OUTPUT is
 replaced by ``([a,b],[f1,f2])`` lines in key order.  The session is the one
 ``SparkSession.builder`` finds: the cluster of ``spark-submit`` (pass the
@@ -25,6 +26,7 @@ from cofriends.sources import read_friend_files, read_index_files
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="cofriends", description="Common friends of every pair of people.")
+    parser.add_argument("--replace", action="store_true", help="replace output folders that already exist")
     sub = parser.add_subparsers(dest="command", required=True)
     all_pairs = sub.add_parser("all-pairs", help="the index method over every pair; fails on a malformed line")
     all_pairs.add_argument("input")
@@ -58,19 +60,22 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "all-pairs":
         lines = read_friend_files(spark, args.input)
         if args.with_duplicates:
-            jobs.common_friends_with_duplicates_job(lines, args.output, args.index, args.files)
+            jobs.common_friends_with_duplicates_job(lines, args.output, args.index, args.files, replace=args.replace)
         else:
-            jobs.common_friends_job(lines, args.output, args.index, "fail", args.files)
+            jobs.common_friends_job(lines, args.output, args.index, "fail", args.files, replace=args.replace)
     elif args.command == "lenient":
-        jobs.lenient_common_friends_job(read_friend_files(spark, args.input), args.output, args.quarantine, args.files)
+        lines = read_friend_files(spark, args.input)
+        jobs.lenient_common_friends_job(lines, args.output, args.quarantine, args.files, replace=args.replace)
     elif args.command == "roster":
         members = [(m,) for m in args.members.split(",") if m != ""]
         roster = spark.createDataFrame(members, "person string")
-        jobs.roster_common_friends_job(read_friend_files(spark, args.input), roster, args.output, args.files)
+        lines = read_friend_files(spark, args.input)
+        jobs.roster_common_friends_job(lines, roster, args.output, args.files, replace=args.replace)
     elif args.command == "build-index":
-        jobs.build_index_job(read_friend_files(spark, args.input), args.index)
+        jobs.build_index_job(read_friend_files(spark, args.input), args.index, replace=args.replace)
     elif args.command == "from-index":
-        jobs.common_friends_from_saved_index_job(read_index_files(spark, args.index), args.output, args.files)
+        index = read_index_files(spark, args.index)
+        jobs.common_friends_from_saved_index_job(index, args.output, args.files, replace=args.replace)
     return 0
 
 

@@ -127,8 +127,8 @@ def start_friend_index_stream(
 
 
 def materialize_sets(sets: DataFrame, path: str) -> DataFrame:
-    """Write friend sets once and read them back, the fixed side of a lookup stream."""
-    sets.write.mode("overwrite").parquet(path)
+    """Write friend sets once to a new folder and read them back, the fixed side of a lookup stream."""
+    sets.write.mode("errorifexists").parquet(path)
     return sets.sparkSession.read.parquet(path)
 
 

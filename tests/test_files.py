@@ -61,10 +61,13 @@ def test_numbered_lines_follow_the_write_order(spark):
     assert [r["position"] for r in numbered.orderBy("position").collect()] == list(range(1, len(got) + 1))
 
 
-def test_output_folder_is_replaced(spark, tmp_path):
+def test_output_folder_is_replaced_only_when_asked(spark, tmp_path):
     out = str(tmp_path / "out")
     jobs.common_friends_job(make_lines(spark, ["1, 7", "2, 7"]), output_dir=out)
-    jobs.common_friends_job(make_lines(spark, ["3, 8", "4, 8"]), output_dir=out)
+    with pytest.raises(Exception, match="already exists"):
+        jobs.common_friends_job(make_lines(spark, ["3, 8", "4, 8"]), output_dir=out)
+    assert read_lines(spark, out) == ["([1,2],[7])"]
+    jobs.common_friends_job(make_lines(spark, ["3, 8", "4, 8"]), output_dir=out, replace=True)
     assert read_lines(spark, out) == ["([3,4],[8])"]
 
 
@@ -73,9 +76,9 @@ def test_output_holding_the_input_is_refused(spark, tmp_path):
     write_text_files(folder, SAMPLE_FILES)
     lines = read_friend_files(spark, str(folder))
     with pytest.raises(OutputHoldsInputError):
-        jobs.common_friends_job(lines, output_dir=str(folder))
+        jobs.common_friends_job(lines, output_dir=str(folder), replace=True)
     with pytest.raises(OutputHoldsInputError):
-        jobs.common_friends_job(lines, output_dir=str(tmp_path))
+        jobs.common_friends_job(lines, output_dir=str(tmp_path), replace=True)
     assert sorted(p.name for p in folder.iterdir()) == sorted(SAMPLE_FILES)
     assert len(read_lines(spark, folder)) == 6
 
