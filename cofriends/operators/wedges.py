@@ -23,10 +23,6 @@ from pyspark.sql import functions as F
 DEFAULT_BLOCK_SIZE = 1024
 
 
-def _join_partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def hub_blocks(edges: DataFrame, keys: Sequence[str], block_size: int) -> DataFrame:
     """``keys, _blocks`` for the keys with more than ``block_size`` listers.
 
@@ -79,12 +75,12 @@ def pair_up(
         F.explode(F.sequence(F.lit(0), F.col("_blk"))).alias("_bi"),
         F.col("_blk").alias("_bj"),
     )
-    # The join multiplies rows (d listers give d(d-1)/2 pairs), which adaptive
-    # execution cannot see from the input size; partitioning the probe side on
-    # the join key explicitly keeps the expansion spread over every shuffle
-    # partition.  A shuffle join needs this exchange anyway.
+    # Hash the probe side on the full join key, so the expansion is spread by
+    # (key, block_i, block_j) even when the other side ends up broadcast.  The
+    # partition count is left to adaptive execution: a fixed count kept it
+    # from re-planning the join and made small and large runs slower.
     join_keys = [*keys, "_bi", "_bj"]
-    left = left.repartition(_join_partitions(left), *join_keys)
+    left = left.repartition(*join_keys)
     ordered = (F.col("_x") <= F.col("_y")) if include_self else (F.col("_x") < F.col("_y"))
     joined = left.join(right, join_keys).where((F.col("_bi") < F.col("_bj")) | ordered)
     x_first = F.col("_x") <= F.col("_y")
@@ -131,5 +127,5 @@ def pair_with_block_split(
         F.col("person").alias("_x"),
         F.explode(F.sequence(F.lit(0), F.coalesce("_blocks", F.lit(1)) - 1)).alias("_blk"),
     )
-    probe_rows = probe_rows.repartition(_join_partitions(probe_rows), *keys, "_blk")
+    probe_rows = probe_rows.repartition(*keys, "_blk")
     return probe_rows.join(build_rows, [*keys, "_blk"]).drop("_blk")
