@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cofriends import operators as ops
-from cofriends.plans.common import page_edges, page_sets, pages_adjacency
+from cofriends.plans.common import page_edges, pages_adjacency
 
 WELCOME_ACCOUNT = "1"
 DEFAULT_MIN_COMMON = 5
@@ -67,7 +67,3 @@ def approx_pair_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated number of pairs sharing a friend, and the exact wedge count."""
     return ops.approx_pair_count(page_edges(spark, tables_dir))
 
-
-def page_friend_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``person, friends, n_friends`` over the pages, for lookups."""
-    return page_sets(spark, tables_dir)
