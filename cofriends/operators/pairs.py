@@ -134,10 +134,15 @@ def friend_recommendations(edges: DataFrame, top: int = 10, block_size: int = DE
     their candidates to one task.
     """
     counts = common_friend_counts(edges, block_size)
-    both_ways = counts.select(
-        F.col("person_a").alias("person"), F.col("person_b").alias("candidate"), "n_common"
-    ).unionByName(
-        counts.select(F.col("person_b").alias("person"), F.col("person_a").alias("candidate"), "n_common")
+    # Both directions of every pair from one pass over the counts; a union of
+    # two projections would let the optimizer push the anti join below the
+    # counting in each branch and build the wedges twice.
+    directions = F.array(
+        F.struct(F.col("person_a").alias("person"), F.col("person_b").alias("candidate")),
+        F.struct(F.col("person_b").alias("person"), F.col("person_a").alias("candidate")),
+    )
+    both_ways = counts.select(F.explode(directions).alias("_d"), "n_common").select(
+        "_d.person", "_d.candidate", "n_common"
     )
     # Everyone in a pair has edges, hence a row of their own; only the people
     # the person already lists are removed.
