@@ -25,6 +25,7 @@ from cofriends.operators.pairs import (
     common_friends_of_person,
     common_friends_with_duplicates,
     friend_recommendations,
+    hub_report,
     pairs_with_min_common,
     wedge_total,
 )
@@ -45,6 +46,7 @@ __all__ = [
     "distinct_index",
     "friend_popularity",
     "friend_recommendations",
+    "hub_report",
     "friend_sets",
     "invert_edges",
     "lister_counts",

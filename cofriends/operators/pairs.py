@@ -77,6 +77,39 @@ def pairs_with_min_common(edges: DataFrame, k: int = 5, block_size: int = DEFAUL
     )
 
 
+def hub_report(edges: DataFrame, min_listers: int = 10, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+    """Per listed id with at least ``min_listers`` listers: its load on the job.
+
+    ``friend, n_listers, n_pairs, n_sole_pairs``.  ``n_pairs`` is the wedge
+    count the id adds (``d(d-1)/2``); ``n_sole_pairs`` is how many pairs share
+    this id and nothing else, so they exist in the answer only because of it.
+    Comparing the two tells whether a hub's blocks are spent on pairs the
+    other friends would make anyway.  Each pair is reduced to a count and its
+    smallest friend with partial aggregation, so no pair's friends are ever
+    gathered into a list.
+    """
+    if min_listers < 1:
+        raise ValueError("min_listers must be at least 1")
+    sole = (
+        wedges(edges, block_size=block_size)
+        .groupBy("person_a", "person_b")
+        .agg(F.count(F.lit(1)).alias("_n"), F.min("friend").alias("friend"))
+        .where(F.col("_n") == 1)
+        .groupBy("friend")
+        .agg(F.count(F.lit(1)).alias("n_sole_pairs"))
+    )
+    d = F.col("n_listers")
+    listers = (
+        edges.groupBy("friend")
+        .agg(F.count(F.lit(1)).alias("n_listers"))
+        .where(d >= min_listers)
+        .withColumn("n_pairs", (d * (d - 1) / 2).cast("long"))
+    )
+    return listers.join(sole, "friend", "left").select(
+        "friend", "n_listers", "n_pairs", F.coalesce("n_sole_pairs", F.lit(0)).cast("long").alias("n_sole_pairs")
+    )
+
+
 def common_friend_jaccard(
     edges: DataFrame, set_sizes: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE
 ) -> DataFrame:

@@ -19,6 +19,7 @@ from cofriends.sources import derive_roster as roster_of
 from cofriends.sources import malformed_friend_lines as malformed_of
 
 TOP_HUBS = 100
+HUB_MIN_LISTERS = 10
 
 
 def parse_friend_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -110,6 +111,11 @@ def wedge_total(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.wedge_total(adjacency, ops.distinct_edges(adjacency))
 
 
+def hub_report(spark: SparkSession, tables_dir: str, min_listers: int = HUB_MIN_LISTERS) -> DataFrame:
+    """Ids listed by at least ``min_listers`` people: listers, pairs made, pairs made alone."""
+    return ops.hub_report(line_edges(spark, tables_dir), min_listers)
+
+
 def person_out_degrees(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per person: lines, friend tokens and distinct friends."""
     return ops.person_out_degrees(line_adjacency(spark, tables_dir))
