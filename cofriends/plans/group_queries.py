@@ -57,6 +57,11 @@ def request_pairs_normalized(spark: SparkSession, tables_dir: str) -> DataFrame:
     return req.request_pairs_normalized(pair_requests(spark, tables_dir))
 
 
+def request_answer_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per client: requests, retries within a minute, late arrivals and latency."""
+    return req.request_answer_latency(pair_requests(spark, tables_dir))
+
+
 def mutual_friends_for_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every logged lookup answered against the exported pages."""
     return req.answer_requests(pair_requests(spark, tables_dir), page_sets(spark, tables_dir))
