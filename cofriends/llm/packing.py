@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cofriends.llm.token_files import with_end_id
-from cofriends.llm.token_ids import TokenIds
+from cofriends.llm.token_ids import shared_token_ids
 from cofriends.llm.words import slices
 
 SEQUENCE_TOKENS = 4096
@@ -97,7 +97,7 @@ def pack_documents(
     """
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TokenIds(tokenizer_file, drops_space)
+        encoder = shared_token_ids(tokenizer_file, drops_space)
         sequence = TaskContext.get().partitionId() << 36
         waiting, held = [], 0
 
@@ -116,7 +116,7 @@ def pack_documents(
             waiting.clear()
             return out
 
-        for part in slices(batches, "text", 4 << 20):
+        for part in slices(batches, "text", 8 << 20):
             ids, starts = with_end_id(*encoder.encode(part.column("text")), end_id)
             data, out = ids.tobytes(), []
             for doc, begin, end in zip(part.column("doc_id").to_pylist(), starts[:-1].tolist(), starts[1:].tolist(), strict=True):

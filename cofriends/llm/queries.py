@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cofriends.llm.decontaminate import benchmark_leaks
 from cofriends.llm.html_text import extract_text
+from cofriends.llm.ngram_trie import score_texts
 from cofriends.llm.packing import pack_documents
 from cofriends.llm.shared import new_shared_folder
 from cofriends.llm.near_copies import near_copy_groups
@@ -97,3 +98,9 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_leaks_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document that holds a benchmark item, with the item."""
     return benchmark_leaks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def document_log_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log10 probability of every document by a model of four fifths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    return score_texts(read_table(spark, tables_dir, "documents"), held_out)

@@ -19,11 +19,11 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cofriends.llm.token_ids import TokenIds
+from cofriends.llm.token_ids import shared_token_ids
 from cofriends.llm.words import slices
 
 BLOCK_IDS = 65_536
-FRAME_TEXT_BYTES = 4 << 20
+FRAME_TEXT_BYTES = 8 << 20
 FRAME_SCHEMA = (
     "file_key long, frame int, start long, doc_ids array<long>, doc_tokens array<long>, "
     "bit_planes boolean, block_ids int, plane_bytes array<int>, planes binary"
@@ -83,7 +83,7 @@ def write_token_files(
     """
 
     def frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, start, key = TokenIds(tokenizer_file), 0, None
+        encoder, start, key = shared_token_ids(tokenizer_file), 0, None
         for frame, part in enumerate(slices(batches, "text", FRAME_TEXT_BYTES)):
             ids, starts = with_end_id(*encoder.encode(part.column("text")), end_id)
             sizes, planes = pack_planes(ids, block_ids, bit_planes)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ class TokenIds:
     full it stays as it is, and other words are encoded anew in each call.
     """
 
-    def __init__(self, tokenizer_file: str, drops_space: bool = False, cached_words: int = 600_000):
+    def __init__(self, tokenizer_file: str, drops_space: bool = False, cached_words: int = 1_200_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -98,3 +99,9 @@ class TokenIds:
             parts = [whole.get(i, ids[begins[i] : begins[i + 1]]) for i in range(len(texts))]
             return np.concatenate(parts), np.concatenate([[0], np.cumsum([len(p) for p in parts])]).astype(np.int64)
         return ids, begins
+
+
+@lru_cache(maxsize=2)
+def shared_token_ids(tokenizer_file: str, drops_space: bool = False) -> TokenIds:
+    """One encoder for each Python process, so its cache serves all tasks that run there."""
+    return TokenIds(tokenizer_file, drops_space)
