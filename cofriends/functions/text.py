@@ -65,7 +65,7 @@ def contains_any(s: Column | str, chars: str) -> Column:
 
 def is_ascii_digits(s: Column | str) -> Column:
     """True when the id is made only of the ASCII digits 0-9 (and not empty)."""
-    return _col(s).rlike("^[0-9]+$")
+    return _col(s).rlike(r"\A[0-9]+\z")
 
 
 def strip_leading_zeros(s: Column | str) -> Column:

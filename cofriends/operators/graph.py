@@ -84,8 +84,7 @@ def friend_popularity(adjacency: DataFrame) -> DataFrame:
     return (
         counts.groupBy("friend")
         .agg(F.sum("n").alias("n_entries"), F.count(F.lit(1)).alias("n_listers"))
-        .withColumn("n_pairs", F.col("n_listers") * (F.col("n_listers") - 1) / 2)
-        .withColumn("n_pairs", F.col("n_pairs").cast("long"))
+        .withColumn("n_pairs", F.shiftright(F.col("n_listers") * (F.col("n_listers") - 1), 1))
     )
 
 

@@ -103,7 +103,7 @@ def hub_report(edges: DataFrame, min_listers: int = 10, block_size: int = DEFAUL
         edges.groupBy("friend")
         .agg(F.count(F.lit(1)).alias("n_listers"))
         .where(d >= min_listers)
-        .withColumn("n_pairs", (d * (d - 1) / 2).cast("long"))
+        .withColumn("n_pairs", F.shiftright(d * (d - 1), 1))
     )
     return listers.join(sole, "friend", "left").select(
         "friend", "n_listers", "n_pairs", F.coalesce("n_sole_pairs", F.lit(0)).cast("long").alias("n_sole_pairs")
@@ -205,7 +205,7 @@ def wedge_total(adjacency_people: DataFrame, edges: DataFrame) -> DataFrame:
         F.count("person").alias("n_people"),
         F.coalesce(F.sum(d), F.lit(0)).cast("long").alias("n_edges"),
         F.count(d).alias("n_listed"),
-        F.coalesce(F.sum(d * (d - 1) / 2), F.lit(0)).cast("long").alias("n_wedges"),
+        F.coalesce(F.sum(F.shiftright(d * (d - 1), 1)), F.lit(0)).cast("long").alias("n_wedges"),
         F.coalesce(F.max(d), F.lit(0)).cast("long").alias("max_listers"),
     )
 

@@ -57,9 +57,9 @@ def duplicate_deliveries(lines: DataFrame) -> DataFrame:
 
 
 def late_files(lines: DataFrame) -> DataFrame:
-    """Files that landed on a later UTC day than the date in their path."""
+    """Files that landed on a later UTC day than the date in their path; names without a date are left out."""
     files = lines.groupBy("file_name").agg(F.min("landed_at").alias("landed_at"))
-    file_date = F.to_date(F.regexp_extract("file_name", FILE_DATE_PATTERN, 1), "yyyy-MM-dd")
+    file_date = F.try_to_date(F.regexp_extract("file_name", FILE_DATE_PATTERN, 1), "yyyy-MM-dd")
     days = F.datediff(utc_date("landed_at"), F.col("file_date"))
     return (
         files.withColumn("file_date", file_date)

@@ -101,7 +101,7 @@ def top_hub_friends(spark: SparkSession, tables_dir: str) -> DataFrame:
         rank.cast("int").alias("rank"),
         "friend",
         F.col("n_listers").cast("long").alias("n_listers"),
-        (F.col("n_listers") * (F.col("n_listers") - 1) / 2).cast("long").alias("n_pairs"),
+        F.shiftright(F.col("n_listers") * (F.col("n_listers") - 1), 1).cast("long").alias("n_pairs"),
     )
 
 

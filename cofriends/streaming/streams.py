@@ -9,6 +9,8 @@ either the Parquet file sink (exactly-once through its commit log) or a
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
@@ -74,6 +76,16 @@ def start_malformed_lines_stream(
     return _start(writer, checkpoint_dir, available_now, interval)
 
 
+def batch_label(spark: SparkSession, checkpoint_dir: str, batch_id: int) -> str:
+    """A label for one micro-batch that no other stream uses.
+
+    Batch numbers start at 0 in every new checkpoint folder, so the stream's id,
+    which Spark keeps in that folder, is part of the label.
+    """
+    stream_id = json.loads(spark.read.text(f"{checkpoint_dir.rstrip('/')}/metadata").first()["value"])["id"]
+    return f"{stream_id}-{batch_id}"
+
+
 def start_common_friends_stream(
     spark: SparkSession,
     source_dir: str,
@@ -81,7 +93,6 @@ def start_common_friends_stream(
     checkpoint_dir: str,
     available_now: bool = True,
     interval: str = "1 minute",
-    buckets: int = store.DEFAULT_BUCKETS,
     block_size: int = DEFAULT_BLOCK_SIZE,
 ) -> StreamingQuery:
     """Keep the all-pairs common friends in ``store_dir`` current as files land.
@@ -94,7 +105,7 @@ def start_common_friends_stream(
     def fold(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            store.fold_lines(batch, store_dir, batch_id, buckets, block_size)
+            store.fold_lines(batch, store_dir, batch_label(batch.sparkSession, checkpoint_dir, batch_id), block_size)
         finally:
             batch.unpersist()
 
@@ -109,7 +120,6 @@ def start_friend_index_stream(
     checkpoint_dir: str,
     available_now: bool = True,
     interval: str = "1 minute",
-    buckets: int = store.DEFAULT_BUCKETS,
 ) -> StreamingQuery:
     """Maintain the stored edges behind the friend index as files land.
 
@@ -119,8 +129,9 @@ def start_friend_index_stream(
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         edges = distinct_edges(parse_friend_lines(batch, "drop"))
-        new_edges = store.new_batch_edges(batch.sparkSession, store_dir, edges, batch_id, buckets)
-        store.append_edges(new_edges, store_dir, batch_id)
+        label = batch_label(batch.sparkSession, checkpoint_dir, batch_id)
+        new_edges = store.new_batch_edges(batch.sparkSession, store_dir, edges, label)
+        store.append_edges(new_edges, store_dir, label)
 
     lines = read_landing(spark, source_dir, FRIEND_LINES_SCHEMA)
     return _start(lines.writeStream.foreachBatch(fold), checkpoint_dir, available_now, interval)

@@ -9,6 +9,7 @@ from cofriends import operators as ops
 from cofriends.plans import jobs
 from cofriends.sources import (
     OutputHoldsInputError,
+    refuse_output_over_input,
     parse_friend_lines,
     read_friend_files,
     read_index_files,
@@ -135,3 +136,36 @@ def test_command_line_runs_the_jobs(spark, tmp_path):
     roster_out = tmp_path / "roster"
     assert main(["roster", str(tmp_path / "in"), str(roster_out), "--members", "100,200,600"]) == 0
     assert sorted(read_lines(spark, roster_out)) == ["([100,200],[300,400])", "([200,600],[100])"]
+
+
+@pytest.mark.parametrize(
+    ("output", "file", "refused"),
+    [
+        ("/data/my lists", "file:///data/my%20lists/a.txt", True),
+        ("/data/Łódź", "file:///data/%C5%81%C3%B3d%C5%BA/a.txt", True),
+        ("file:/data/x/", "file:///data/x/a.txt", True),
+        ("/data/50%20", "file:///data/50%2520/a.txt", True),
+        ("hdfs:///x", "hdfs://nn:8020/x/a.txt", True),
+        ("hdfs://nn/x", "hdfs://nn:8020/x/a.txt", True),
+        ("hdfs://other/x", "hdfs://nn:8020/x/a.txt", False),
+        ("/data/x", "file:///data/xy/a.txt", False),
+        ("/x", "hdfs://nn:8020/x/a.txt", False),
+    ],
+)
+def test_paths_compare_by_what_they_name(spark, output, file, refused):
+    if refused:
+        with pytest.raises(OutputHoldsInputError):
+            refuse_output_over_input(spark, output, [file])
+    else:
+        refuse_output_over_input(spark, output, [file])
+
+
+def test_paths_without_a_scheme_follow_the_default_file_system(spark):
+    settings = spark._jsc.hadoopConfiguration()
+    before = settings.get("fs.defaultFS")
+    settings.set("fs.defaultFS", "hdfs://127.0.0.1:8020")
+    try:
+        with pytest.raises(OutputHoldsInputError):
+            refuse_output_over_input(spark, "/x", ["hdfs://127.0.0.1:8020/x/a.txt"])
+    finally:
+        settings.set("fs.defaultFS", before)

@@ -58,9 +58,9 @@ def test_refolding_a_batch_changes_nothing(spark, tmp_path):
 def test_untouched_buckets_are_not_rewritten(spark, tmp_path):
     store = tmp_path / "store"
     create_store(spark, str(store))
-    fold_lines(batch(spark, "a.txt", [f"{i}, f{i // 2}" for i in range(40)]), str(store), batch=0, buckets=16)
+    fold_lines(batch(spark, "a.txt", [f"{i}, f{i // 2}" for i in range(40)]), str(store), batch=0)
     before = {p.name: sorted(f.stat().st_mtime_ns for f in p.iterdir()) for p in (store / "result").iterdir() if p.is_dir()}
-    fold_lines(batch(spark, "b.txt", ["100, f0"]), str(store), batch=1, buckets=16)
+    fold_lines(batch(spark, "b.txt", ["100, f0"]), str(store), batch=1)
     after = {p.name: sorted(f.stat().st_mtime_ns for f in p.iterdir()) for p in (store / "result").iterdir() if p.is_dir()}
     changed = [b for b in before if before[b] != after.get(b)]
     assert 0 < len(changed) < len(before)
@@ -98,3 +98,14 @@ def test_index_stream_keeps_each_lister_once(spark, tmp_path):
     start_friend_index_stream(spark, landing, store, ckpt).awaitTermination()
     got = [(r["friend"], list(r["people"]), r["n_people"]) for r in read_index(spark, store).collect()]
     assert got == [("7", ["1", "2", "3"], 3)]
+
+
+def test_stream_over_a_store_fed_by_hand_keeps_earlier_batches(spark, tmp_path):
+    landing, store = str(tmp_path / "landing"), str(tmp_path / "store")
+    create_store(spark, store, buckets=5)
+    fold_lines(batch(spark, "a.txt", ["1, 9", "2, 9"]), store, batch=0)
+    batch(spark, "b.txt", ["3, 9"]).write.parquet(landing)
+    for lost in ("first", "second"):
+        start_common_friends_stream(spark, landing, store, str(tmp_path / lost)).awaitTermination()
+        assert pair_map(read_result(spark, store)) == {("1", "2"): ["9"], ("1", "3"): ["9"], ("2", "3"): ["9"]}
+        assert read_result(spark, store).count() == 3
