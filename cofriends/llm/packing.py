@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cofriends.llm.token_files import with_end_id
-from cofriends.llm.token_ids import shared_token_ids
+from cofriends.llm.token_ids import CACHED_WORDS, shared_token_ids
 from cofriends.llm.words import slices
 
 SEQUENCE_TOKENS = 4096
@@ -85,6 +85,7 @@ def pack_documents(
     group_sequences: int = GROUP_SEQUENCES,
     id_column: str = "doc_id",
     text_column: str = "text",
+    cached_words: int = CACHED_WORDS,
 ) -> DataFrame:
     """Encode every whole text, end it with ``end_id`` and pack the ids into sequences.
 
@@ -93,11 +94,12 @@ def pack_documents(
     lies in its sequence). A null or empty text is its end id alone. Documents stay whole
     unless they are longer than a sequence. Each Spark partition packs its own documents,
     a group of about ``group_sequences`` sequences at a time, so nothing is shuffled and
-    memory is bounded. Repeated rows are packed once each.
+    memory is bounded. Repeated rows are packed once each. Python processes keep the ids of
+    ``cached_words`` words after the tasks end; fewer leave more memory to other work there.
     """
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = shared_token_ids(tokenizer_file, drops_space)
+        encoder = shared_token_ids(tokenizer_file, drops_space, cached_words)
         sequence = TaskContext.get().partitionId() << 36
         waiting, held = [], 0
 

@@ -18,6 +18,8 @@ import pyarrow.compute as pc
 
 #: White space that a cut before a space or a line feed could part wrongly.
 _LONG_SPACE = re.compile(r"\s(?: |\s\s)")
+#: About 250 MB in each Python process.
+CACHED_WORDS = 1_200_000
 
 
 class TokenIds:
@@ -29,7 +31,7 @@ class TokenIds:
     full it stays as it is, and other words are encoded anew in each call.
     """
 
-    def __init__(self, tokenizer_file: str, drops_space: bool = False, cached_words: int = 1_200_000):
+    def __init__(self, tokenizer_file: str, drops_space: bool = False, cached_words: int = CACHED_WORDS):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -102,6 +104,6 @@ class TokenIds:
 
 
 @lru_cache(maxsize=2)
-def shared_token_ids(tokenizer_file: str, drops_space: bool = False) -> TokenIds:
+def shared_token_ids(tokenizer_file: str, drops_space: bool = False, cached_words: int = CACHED_WORDS) -> TokenIds:
     """One encoder for each Python process, so its cache serves all tasks that run there."""
-    return TokenIds(tokenizer_file, drops_space)
+    return TokenIds(tokenizer_file, drops_space, cached_words)

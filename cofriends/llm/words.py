@@ -33,6 +33,8 @@ def slices(batches: Iterable[pa.RecordBatch], text: str, max_bytes: int = SLICE_
         starts = np.flatnonzero(np.r_[True, part[1:] != part[:-1]])
         for start, stop in zip(starts, [*starts[1:], batch.num_rows], strict=True):
             yield batch.slice(start, stop - start)
+    # Python processes outlive their tasks; what this one no longer needs goes back to the system.
+    pa.default_memory_pool().release_unused()
 
 
 def word_lists(texts: pa.Array, lower: bool = False) -> tuple[pa.Array, np.ndarray]:

@@ -20,6 +20,9 @@ from cofriends.llm.shared import written
 from cofriends.llm.toxicity import learn_toxicity, score_toxicity
 from cofriends.sources import read_table
 
+#: Few, since the stages of the next run share their Python processes with the tokenizer's cache.
+CACHED_WORDS = 200_000
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the toxicity grammar, learned from the labelled ones, does not reject."""
@@ -53,7 +56,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents' tokens in sequences of near-equal length."""
-    return pack_documents(docs, tokenizer_file("word_bpe_49k.json"), END_ID)
+    return pack_documents(docs, tokenizer_file("word_bpe_49k.json"), END_ID, cached_words=CACHED_WORDS)
 
 
 STAGES = [
