@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cofriends.llm.shared import written
-from cofriends.llm.words import FIRST, SECOND, mixed, slices, window_hashes, word_ids, word_lists
+from cofriends.llm.words import FIRST, SECOND, mixed, release_memory, slices, window_hashes, word_ids, word_lists
 
 WINDOW_WORDS = 20
 NODE_WORDS = 5
@@ -148,6 +148,7 @@ def remove_repeats(
                     removed, at = removed + end - begin, end
                 rows.append((len(own), removed, " ".join(kept + own[at:])))
             yield pd.DataFrame(rows, columns=["n_words", "n_removed", "kept_text"])
+        release_memory()
 
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
     spans = repeated_spans(texts, window).groupBy(F.col("doc_id").alias("of_doc"))

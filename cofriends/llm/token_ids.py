@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -68,8 +69,7 @@ class TokenIds:
         found = dict(zip(plain, self._words(plain), strict=True)) if plain else {}
         found.update((w, self.whole(w).tobytes()) for w in new if w not in found)
         if len(known) < self.cached_words:
-            known.update(found)
-            return [known[w] for w in words]
+            known.update(islice(found.items(), self.cached_words - len(known)))
         return [known[w] if w in known else found[w] for w in words]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

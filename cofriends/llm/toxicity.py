@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cofriends.llm.shared import written
+from cofriends.llm.words import release_memory
 
 #: Words of address, negation and reported speech in English, German, French and Spanish.
 TARGET = frozenset("you your yours yourself u he she they them du dich dir dein deine ihr euch tu te toi ton ta vous votre tú ti usted ustedes eres".split())
@@ -133,6 +134,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000)
             for text in batch.column("text").to_pylist():
                 found.update({t for w in set(_WORD.findall(text.lower())) if len(w) > 2 for t in terms_of(w)})
         yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.string()), pa.array(list(found.values()), pa.int64())], ["term", "n"])
+        del found
+        release_memory()
 
     def counted(label: int) -> DataFrame:
         return sample.where(F.col("toxic") == label).select("text").mapInArrow(count, "term string, n long").groupBy("term").agg(F.sum("n").alias("n"))
@@ -156,6 +159,8 @@ def _with_features(docs: DataFrame, terms: dict[str, float]) -> DataFrame:
         grammar = Grammar(shared.value)
         for texts in parts:
             yield texts.map(lambda t: list(grammar.features(t)), na_action=None)
+        del grammar
+        release_memory()
 
     return docs.withColumn("features", features("text"))
 

@@ -7,6 +7,7 @@ of text, so memory does not depend on how many rows Spark puts in a batch.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -23,6 +24,14 @@ _BYTE_VALUES = np.random.Generator(np.random.PCG64(2026)).integers(0, 1 << 63, 2
 _kept = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system, since Python processes outlive their tasks."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim is not None:
+        trim(0)
+
+
 def slices(batches: Iterable[pa.RecordBatch], text: str, max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each part holds about ``max_bytes`` of text, one row at least."""
     for batch in batches:
@@ -33,8 +42,7 @@ def slices(batches: Iterable[pa.RecordBatch], text: str, max_bytes: int = SLICE_
         starts = np.flatnonzero(np.r_[True, part[1:] != part[:-1]])
         for start, stop in zip(starts, [*starts[1:], batch.num_rows], strict=True):
             yield batch.slice(start, stop - start)
-    # Python processes outlive their tasks; what this one no longer needs goes back to the system.
-    pa.default_memory_pool().release_unused()
+    release_memory()
 
 
 def word_lists(texts: pa.Array, lower: bool = False) -> tuple[pa.Array, np.ndarray]:

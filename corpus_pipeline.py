@@ -21,7 +21,7 @@ from cofriends.llm.toxicity import learn_toxicity, score_toxicity
 from cofriends.sources import read_table
 
 #: Few, since the stages of the next run share their Python processes with the tokenizer's cache.
-CACHED_WORDS = 200_000
+CACHED_WORDS = 50_000
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
