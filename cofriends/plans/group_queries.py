@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cofriends import operators as ops
@@ -43,6 +45,21 @@ def common_friends_all_rosters(spark: SparkSession, tables_dir: str) -> DataFram
     return ros.roster_common_friends(ros.roster_members(rosters(spark, tables_dir)), ops.distinct_edges(adjacency))
 
 
+def roster_common_friends_by_name(spark: SparkSession, tables_dir: str, names: Sequence[str] | None = None) -> DataFrame:
+    """Common friends of member pairs in the rosters that bear one of ``names`` (default every name)."""
+    table = rosters(spark, tables_dir)
+    named = ros.rosters_by_name(table, names)
+    members = ros.roster_members(table).join(named.select("roster_id").distinct(), "roster_id", "left_semi")
+    shared = ros.roster_common_friends(members, ops.distinct_edges(line_adjacency(spark, tables_dir)))
+    return named.join(shared, "roster_id").select("roster_name", "roster_id", "person_a", "person_b", "common_friends")
+
+
+def roster_invitations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whom each roster might invite: people outside it whom at least two members list."""
+    members = ros.roster_members(rosters(spark, tables_dir))
+    return ros.roster_invitations(members, ops.distinct_edges(line_adjacency(spark, tables_dir)))
+
+
 def roster_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per roster: members, members with lines, pairs, and pairs sharing a friend."""
     table = rosters(spark, tables_dir)

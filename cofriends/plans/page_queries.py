@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cofriends import operators as ops
+from cofriends.operators import circles
 from cofriends.plans.common import page_edges, pages_adjacency
 
 WELCOME_ACCOUNT = "1"
@@ -67,3 +68,12 @@ def approx_pair_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated number of pairs sharing a friend, and the exact wedge count."""
     return ops.approx_pair_count(page_edges(spark, tables_dir))
 
+
+def friend_circles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Circles of people connected through mutual friendships."""
+    return circles.friend_circles(page_edges(spark, tables_dir))
+
+
+def friend_clustering(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The share of pairs among each person's friends who know each other."""
+    return circles.friend_clustering(page_edges(spark, tables_dir))

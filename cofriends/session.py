@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -21,9 +23,18 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None, app_nam
     )
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared folder the cluster names for checkpoints, if any."""
-    return spark.sparkContext.getCheckpointDir()
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The shared folder the session names for checkpoints.
+
+    Where none is named, a session on one machine gets a temporary folder; a cluster is refused.
+    """
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if not folder and context.master.partition("[")[0] != "local":
+            raise RuntimeError("no checkpoint folder: set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="cofriends-"))
+    return context.getCheckpointDir()
 
 
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
@@ -32,8 +43,5 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     The folder must be shared storage that survives the loss of an
     executor; it is read from the session (``spark.checkpoint.dir``).
     """
-    if checkpoint_dir(df.sparkSession) is None:
-        raise RuntimeError(
-            "no checkpoint folder: set spark.checkpoint.dir to a shared folder before running this job"
-        )
+    checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)

@@ -4,6 +4,7 @@ from cofriends.sources.files import (
     OutputHoldsInputError,
     index_text_lines,
     ordered_result_lines,
+    read_common_friends,
     read_index_files,
     refuse_output_over_input,
     saved_index_edges,
@@ -29,6 +30,7 @@ __all__ = [
     "ordered_result_lines",
     "page_adjacency",
     "parse_friend_lines",
+    "read_common_friends",
     "read_friend_files",
     "read_index_files",
     "read_table",

@@ -15,7 +15,7 @@ from cofriends.functions import comma_pieces, list_tokens, malformed_reason
 ON_MALFORMED = ("fail", "drop")
 
 
-def read_friend_files(spark: SparkSession, path: str | list[str], line_sep: str | None = None) -> DataFrame:
+def read_friend_files(spark: SparkSession, path: str | list[str], line_sep: str | None = None, numbered: bool = True) -> DataFrame:
     """Read every text file under ``path`` (a file, folder or glob) as one dataset.
 
     Returns ``file_name, line_no, value``.  Line numbers are 1-based within
@@ -23,10 +23,13 @@ def read_friend_files(spark: SparkSession, path: str | list[str], line_sep: str
     file split is counted on its own, the small table of split sizes gets a
     running total per file, and every row adds its offset within the split.
     ``line_sep`` defaults to Hadoop's rule (LF, CR or CRLF ends a line).
+    Without ``numbered`` the text is read once and ``line_no`` is left out.
     """
     reader = spark.read.format("text")
     if line_sep is not None:
         reader = reader.option("lineSep", line_sep)
+    if not numbered:
+        return reader.load(path).select(F.col("_metadata.file_path").alias("file_name"), "value")
     raw = reader.load(path).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("_block"),
