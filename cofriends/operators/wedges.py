@@ -113,19 +113,23 @@ def pair_with_block_split(
 ) -> DataFrame:
     """Join ``probe`` people with ``build`` people sharing a key, splitting hub keys.
 
-    ``build`` is hashed into blocks per key (as in :func:`pair_up`) and each
-    probe row is copied to every block of its key, so a hub key of ``build``
-    is spread over ``ceil(d / block_size)`` join keys.  Returns the keys,
-    ``_x`` (the probe person), ``_y`` (the build person) and the other build
-    columns.
+    Each side is hashed into blocks by its own number of people per key, and
+    each row is copied to every block of the other side.  A join key then holds
+    about ``block_size`` people a side, whichever side the hub is on, and a few
+    probe people of a large hub cost one copy of it.  Returns the keys, ``_x``
+    (the probe person), ``_y`` (the build person) and the other build columns.
     """
     keys = list(keys)
-    hubs = hub_blocks(build, keys, block_size)
-    build_rows = _with_blocks(build, keys, block_size, hubs).withColumnRenamed("person", "_y").drop("_blocks")
-    probe_rows = probe.join(hubs, keys, "left").select(
-        *keys,
-        F.col("person").alias("_x"),
-        F.explode(F.sequence(F.lit(0), F.coalesce("_blocks", F.lit(1)) - 1)).alias("_blk"),
-    )
-    probe_rows = probe_rows.repartition(*keys, "_blk")
-    return probe_rows.join(build_rows, [*keys, "_blk"]).drop("_blk")
+    probe_hubs, build_hubs = hub_blocks(probe, keys, block_size), hub_blocks(build, keys, block_size)
+    probe_rows = _copied_to_blocks(_with_blocks(probe, keys, block_size, probe_hubs), keys, build_hubs, "_bx", "_by")
+    build_rows = _copied_to_blocks(_with_blocks(build, keys, block_size, build_hubs), keys, probe_hubs, "_by", "_bx")
+    join_keys = [*keys, "_bx", "_by"]
+    probe_rows = probe_rows.select(*join_keys, F.col("person").alias("_x")).repartition(*join_keys)
+    return probe_rows.join(build_rows.withColumnRenamed("person", "_y"), join_keys).drop("_bx", "_by")
+
+
+def _copied_to_blocks(blocked: DataFrame, keys: Sequence[str], other_hubs: DataFrame, own: str, other: str) -> DataFrame:
+    """Name each row's block ``own`` and copy the row to every block, ``other``, of the other side's key."""
+    rows = blocked.drop("_blocks").withColumnRenamed("_blk", own).join(other_hubs, list(keys), "left")
+    blocks = F.sequence(F.lit(0), F.coalesce("_blocks", F.lit(1)) - 1)
+    return rows.withColumn(other, F.explode(blocks)).drop("_blocks")

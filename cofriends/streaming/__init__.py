@@ -2,6 +2,7 @@
 
 from cofriends.streaming.store import (
     create_store,
+    find_listers,
     fold_edges,
     fold_lines,
     read_edges,
@@ -19,6 +20,7 @@ from cofriends.streaming.streams import (
 
 __all__ = [
     "create_store",
+    "find_listers",
     "fold_edges",
     "fold_lines",
     "materialize_sets",

@@ -124,7 +124,8 @@ def start_friend_index_stream(
     """Maintain the stored edges behind the friend index as files land.
 
     Each batch adds only the edges no earlier batch brought; the index for
-    lookups is :func:`cofriends.streaming.store.read_index`.
+    lookups is :func:`cofriends.streaming.store.read_index`, or
+    :func:`cofriends.streaming.store.find_listers` for one friend.
     """
 
     def fold(batch: DataFrame, batch_id: int) -> None:

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import datetime
+import re
+from itertools import combinations
 
 from conftest import LINES_SCHEMA, pair_map
 
 from cofriends.plans import jobs
 from cofriends.streaming import (
     create_store,
+    find_listers,
     fold_lines,
     read_index,
     read_quarantine,
@@ -55,15 +58,52 @@ def test_refolding_a_batch_changes_nothing(spark, tmp_path):
     assert read_quarantine(spark, store).count() == 2
 
 
-def test_untouched_buckets_are_not_rewritten(spark, tmp_path):
+def stored_files(folder):
+    return {f: f.stat().st_mtime_ns for f in folder.rglob("*.parquet")}
+
+
+def test_files_of_earlier_batches_are_not_rewritten(spark, tmp_path):
     store = tmp_path / "store"
     create_store(spark, str(store))
     fold_lines(batch(spark, "a.txt", [f"{i}, f{i // 2}" for i in range(40)]), str(store), batch=0)
-    before = {p.name: sorted(f.stat().st_mtime_ns for f in p.iterdir()) for p in (store / "result").iterdir() if p.is_dir()}
+    before = stored_files(store)
     fold_lines(batch(spark, "b.txt", ["100, f0"]), str(store), batch=1)
-    after = {p.name: sorted(f.stat().st_mtime_ns for f in p.iterdir()) for p in (store / "result").iterdir() if p.is_dir()}
-    changed = [b for b in before if before[b] != after.get(b)]
-    assert 0 < len(changed) < len(before)
+    after = stored_files(store)
+    assert before.items() < after.items()
+    assert pair_map(read_result(spark, str(store)))[("0", "100")] == ["f0"]
+
+
+def test_a_fold_that_stopped_halfway_is_made_good_by_its_rerun(spark, tmp_path):
+    store = tmp_path / "store"
+    create_store(spark, str(store))
+    fold_lines(batch(spark, "a.txt", FIRST), str(store), batch=0)
+    fold_lines(batch(spark, "b.txt", SECOND), str(store), batch=1)
+    whole = pair_map(read_result(spark, str(store)))
+    for part in (store / "result" / "batch=1").iterdir():
+        part.unlink()
+    assert pair_map(read_result(spark, str(store))) != whole
+    fold_lines(batch(spark, "b.txt", SECOND), str(store), batch=1)
+    assert pair_map(read_result(spark, str(store))) == whole
+
+
+def test_hub_in_small_blocks(spark, tmp_path):
+    store = str(tmp_path / "store")
+    create_store(spark, store)
+    names = [f"{i:02}" for i in range(20)]
+    fold_lines(batch(spark, "a.txt", [f"{n}, hub" for n in names[:11]]), store, batch=0, block_size=3)
+    fold_lines(batch(spark, "b.txt", [f"{n}, hub" for n in names[11:]]), store, batch=1, block_size=3)
+    assert pair_map(read_result(spark, store)) == {pair: ["hub"] for pair in combinations(names, 2)}
+
+
+def test_one_friend_is_looked_up_in_one_bucket(spark, tmp_path):
+    store = str(tmp_path / "store")
+    create_store(spark, store)
+    fold_lines(batch(spark, "a.txt", ["1, 7 8", "2, 7"]), store, batch=0)
+    found = find_listers(spark, store, "7")
+    assert [tuple(r) for r in found.collect()] == [("7", ["1", "2"], 2)]
+    assert find_listers(spark, store, "none").count() == 0
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*friend_bucket#\d+ = \d+", plan)
 
 
 def test_stream_restarts_from_its_checkpoint(spark, tmp_path):
