@@ -210,18 +210,26 @@ def wedge_total(adjacency_people: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
-def approx_pair_count(edges: DataFrame, relative_sd: float = 0.007, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
-    """Estimate the number of pairs sharing a friend without grouping them.
-
-    Each wedge feeds its pair's hash into a HyperLogLog++ sketch that is
-    merged map-side, so no pair is ever shuffled.  The default relative
-    standard deviation (0.007, a sketch of 2^15 registers, about 0.6% in
-    practice) keeps the estimate within 2% of the exact count by more than
-    three deviations.  ``n_wedges`` counts the same rows exactly and bounds
-    the pair count from above.
+def approx_pair_count(edges: DataFrame, log2_size: int = 12) -> DataFrame:
+    """Estimate the number of pairs sharing a friend without forming them.
+
+    Every friend gets a sketch of the people who list them.  The merged sketches
+    of a person's friends estimate how many people share one with that person;
+    those numbers, without the person, add up to twice the pairs.  The work grows
+    with the edges, not with the pairs.  A sketch has ``2 ** log2_size`` registers
+    (an error of about 1.6% for one person by default), and errors of different
+    people largely cancel out.  ``n_wedges`` is exact and bounds the pair count
+    from above.
     """
-    pair_hash = F.xxhash64("person_a", "person_b")
-    return wedges(edges, block_size=block_size).agg(
-        F.approx_count_distinct(pair_hash, rsd=relative_sd).cast("double").alias("n_pairs_estimate"),
-        F.count(F.lit(1)).alias("n_wedges"),
+    listers = edges.groupBy("friend").agg(
+        F.hll_sketch_agg("person", F.lit(log2_size)).alias("_listers"), (F.count(F.lit(1)) - 1).alias("_others")
+    )
+    people = (
+        edges.join(listers, "friend")
+        .groupBy("person")
+        .agg(F.hll_union_agg("_listers").alias("_sharing"), F.sum("_others").alias("_others"))
+    )
+    return people.agg(
+        F.coalesce(F.sum(F.hll_sketch_estimate("_sharing") - 1) / 2, F.lit(0.0)).alias("n_pairs_estimate"),
+        F.coalesce(F.shiftright(F.sum("_others"), 1), F.lit(0)).cast("long").alias("n_wedges"),
     )
