@@ -6,6 +6,10 @@ other, and the length of the common prefix tells how alike they are likely to be
 many documents share a short prefix, neighbours are those with the longest one, so the
 depth of comparison follows how crowded a region is. Candidate pairs are confirmed on the
 full sets, and confirmed pairs are joined into groups.
+
+Neighbours can miss links, above all among many variants of a text that is not there
+itself. Two sets that are similar enough always share one of their rarest runs, so
+documents of different groups that do are compared as well, which makes the groups exact.
 """
 
 from __future__ import annotations
@@ -14,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cofriends.llm.shared import written
@@ -25,6 +29,10 @@ SHINGLE_WORDS = 5
 ORDERS, DEPTH, LEAST_PREFIX = 16, 5, 3
 #: How many following documents are neighbours in a region of up to CROWDED documents, and in larger ones.
 NEIGHBOURS, CROWDED_NEIGHBOURS, CROWDED = 15, 3, 16
+#: How often runs occur is estimated from one document in SAMPLED and kept in this many counters. It orders the runs only.
+SAMPLED, COUNTERS = 64, 1 << 22
+#: Documents that share a rare run are compared in parts of about this many.
+PART_ROWS = 1000
 _MULTIPLIERS = np.random.Generator(np.random.PCG64(16)).integers(0, 1 << 63, ORDERS * DEPTH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -141,6 +149,63 @@ def confirmed_pairs(pairs: DataFrame, texts: DataFrame, least_percent: int) -> D
     return pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b").mapInArrow(confirm, "a long, b long")
 
 
+def _run_counts(texts: DataFrame) -> np.ndarray:
+    """About how often each run occurs in a sample of the documents, by the low bits of its hash."""
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "text"):
+            found = np.concatenate(list(shingle_sets(part.column("text")))) & np.uint64(COUNTERS - 1)
+            places, counts = np.unique(found, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(places.astype(np.int32)), pa.array(counts)], ["place", "n"])
+
+    sample = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLED)) == 0).select("text")
+    often = sample.mapInArrow(runs, "place int, n long").groupBy("place").agg(F.sum("n").alias("n")).where("n > 1").toArrow()
+    counts = np.zeros(COUNTERS, np.uint16)
+    counts[often["place"].to_numpy()] = np.minimum(often["n"].to_numpy(), 0xFFFF)
+    return counts
+
+
+def _rare_runs(texts: DataFrame, least_percent: int) -> DataFrame:
+    """Each document's rarest runs, so many that two documents of the stated similarity share one: ``doc_id, size, runs``."""
+    shared = texts.sparkSession.sparkContext.broadcast(_run_counts(texts))
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "text"):
+            sizes, runs = [], []
+            for shingles in shingle_sets(part.column("text")):
+                order = np.argsort(shared.value[shingles & np.uint64(COUNTERS - 1)], kind="stable")
+                sizes.append(len(shingles))
+                runs.append(shingles[order[: len(shingles) - (least_percent * len(shingles) + 99) // 100 + 1]].view(np.int64))
+            columns = [part.column("doc_id"), pa.array(sizes, pa.int32()), pa.array(runs, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "size", "runs"])
+
+    return texts.mapInArrow(rarest, "doc_id long, size int, runs array<long>")
+
+
+def pairs_between_groups(texts: DataFrame, groups: DataFrame, least_percent: int) -> DataFrame:
+    """Every pair ``a < b`` of documents of different groups that may have the stated similarity.
+
+    ``groups`` has ``doc_id, group``; documents that are not in it are left out. In each list of
+    documents that share a rare run, those outside its largest group are compared with all
+    of other groups, so a list of one group costs nothing, however long it is.
+    """
+    rows = _rare_runs(texts, least_percent).join(groups, "doc_id").select("doc_id", "group", "size", F.posexplode("runs").alias("place", "run"))
+    by_run = Window.partitionBy("run")
+    mixed_lists = rows.withColumn("least", F.min("group").over(by_run)).withColumn("most", F.max("group").over(by_run)).where("least < most")
+    rows = written(mixed_lists.select("run", "doc_id", "group", F.col("size").alias("n"), (F.col("size") - F.col("place")).alias("rest")), "shared-runs")
+    sizes = rows.groupBy("run", "group").agg(F.count("*").alias("members")).groupBy("run").agg(
+        F.max_by("group", F.struct("members", "group")).alias("largest"), F.ceil(F.sum("members") / PART_ROWS).cast("int").alias("parts")
+    )
+    rows = rows.join(sizes, "run")
+    left = rows.where("group != largest").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).alias("x")
+    right = rows.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")).alias("y")
+    # No more than the rest of either list, from the shared run on, can be common to both sets.
+    possible = F.expr(f"least(x.rest, y.rest) * {100 + least_percent}L >= {least_percent}L * (x.n + y.n)")
+    once = F.expr("x.group != y.group and (y.group = y.largest or x.doc_id < y.doc_id)")
+    near = left.join(right, (F.col("x.run") == F.col("y.run")) & (F.col("x.part") == F.col("y.part")) & once & possible)
+    return near.select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct()
+
+
 def near_copy_groups(docs: DataFrame, least_percent: int = 85, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Group documents linked by a similarity of at least ``least_percent`` percent.
 
@@ -161,7 +226,16 @@ def near_copy_groups(docs: DataFrame, least_percent: int = 85, id_column: str =
     links = confirmed_pairs(pairs, texts, least_percent)
     linked = connected_components(links)
     groups = classes.join(linked, F.col("first") == F.col("node"), "left").select(
-        "set_a", "set_b", "n_shingles", F.coalesce("component", "first").alias("group")
+        "set_a", "set_b", "n_shingles", "first", F.coalesce("component", "first").alias("group")
+    )
+    groups = written(groups, "groups")
+    named_groups = groups.select(F.col("first").alias("doc_id"), "group")
+    missed = confirmed_pairs(pairs_between_groups(texts, named_groups, least_percent), texts, least_percent)
+    for end in ("a", "b"):
+        missed = missed.join(named_groups.select(F.col("doc_id").alias(end), F.col("group").alias(f"group_{end}")), end)
+    merged = connected_components(missed, "group_a", "group_b")
+    groups = groups.join(merged, F.col("group") == F.col("node"), "left").select(
+        "set_a", "set_b", "n_shingles", F.coalesce("component", "group").alias("group")
     )
     component = F.when(F.col("n_shingles") > 0, F.col("group")).otherwise(F.col("doc_id"))
     found = profiles.drop("orders").join(groups, ["set_a", "set_b", "n_shingles"], "left")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 
 from cofriends.llm.decontaminate import benchmark_leaks
@@ -76,6 +77,27 @@ def test_near_copies_need_the_stated_similarity(make_docs):
     assert near_copy_groups(make_docs(rows), least_percent=91).where("kept").count() == 2
 
 
+def test_near_copies_join_variants_without_their_original(make_docs):
+    picked, base, rows = random.Random(11), invented(10, 300), []
+    for i in range(1000):
+        words = list(base)
+        for at in picked.sample(range(300), 3):
+            words[at] = f"new{i}x{at}"
+        rows.append((i, " ".join(words)))
+    sets = [{tuple(w[j : j + 5]) for j in range(296)} for w in (text.split() for _, text in rows)]
+    places = {run: at for at, run in enumerate(set().union(*sets))}
+    held = np.zeros((len(sets), len(places)), np.float32)
+    for i, runs in enumerate(sets):
+        held[i, [places[run] for run in runs]] = 1
+    shared, sizes = held @ held.T, held.sum(axis=1)
+    linked = 100 * shared >= 85 * (sizes[:, None] + sizes - shared)
+    group = np.arange(len(sets))
+    while (least := np.where(linked, group, len(sets)).min(axis=1)).tolist() != group.tolist():
+        group = least
+    got = {r["doc_id"]: r["component_id"] for r in near_copy_groups(make_docs(rows)).collect()}
+    assert got == dict(enumerate(group.tolist()))
+
+
 # The question below is made up for this test.
 QUESTION = "A train leaves Boston at 40 km per hour and meets Alice after 3 hours, how far is Alice from Boston now?"
 
