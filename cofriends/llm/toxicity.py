@@ -47,6 +47,10 @@ class ToxicityModel(NamedTuple):
     curve: tuple[float, ...]
 
 
+#: What holds without a lesson from labels: nothing speaks against a text.
+NOTHING_LEARNED = ToxicityModel({}, (-3.0, 0.0, 0.0, 0.0))
+
+
 def terms_of(word: str) -> Iterator[str]:
     """The word itself and its stems."""
     yield word
@@ -98,13 +102,13 @@ class Grammar:
         return math.log1p(total), min(most, 20.0) / 4, min(100 * total / (text.count(" ") + 1), 50.0) / 10
 
 
-def _curve(features: np.ndarray, labels: np.ndarray, rounds: int = 60, decay: float = 1e-2) -> tuple[float, ...]:
-    """Logistic regression by Newton steps."""
+def _curve(features: np.ndarray, labels: np.ndarray, stands_for: np.ndarray, rounds: int = 60, decay: float = 1e-2) -> tuple[float, ...]:
+    """Logistic regression by Newton steps; each row counts as many times as the rows it stands for."""
     x, weights = np.column_stack([np.ones(len(features)), features]), np.zeros(features.shape[1] + 1)
     for _ in range(rounds):
         p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        slope = x.T @ (p - labels) + decay * weights
-        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + decay * np.eye(len(weights)), slope)
+        slope = x.T @ (stands_for * (p - labels)) + decay * weights
+        step = np.linalg.solve((x * (stands_for * p * (1 - p))[:, None]).T @ x + decay * np.eye(len(weights)), slope)
         weights -= np.clip(step, -2, 2)
         if np.abs(step).max() < 1e-6:
             break
@@ -114,19 +118,22 @@ def _curve(features: np.ndarray, labels: np.ndarray, rounds: int = 60, decay: fl
 def learn_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000) -> ToxicityModel:
     """Learn from labelled documents: ``doc_id, text`` and ``doc_id, toxic``.
 
-    At most ``most_rows`` labelled rows are used, chosen by a hash of their id; that bounds
-    what is learned from, not what is scored. Texts that repeat count once. Null texts,
+    At most ``most_rows`` rows of each label are used, chosen by a hash of their id; that bounds
+    what is learned from, not what is scored. A rare label is thus never missed, and the
+    rows count by how often their label occurs. Texts that repeat count once. Null texts,
     ids and labels are left out. Without labelled rows of both kinds nothing is learned and
-    every text gets the same score.
+    every text gets the same score, below 0.5.
     """
     chosen = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows)
+    totals = dict(chosen.groupBy("toxic").count().collect())
+    drawn = [chosen.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows) for label in (0, 1)]
+    chosen = drawn[0].union(drawn[1])
     sample = docs.where("text is not null").join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "toxic")
     sample = written(sample.dropDuplicates(["text"]), "labelled")
     sizes = dict(sample.groupBy("toxic").count().collect())
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
     if not toxic or not clean:
-        return ToxicityModel({}, (0.0,) * 4)
+        return NOTHING_LEARNED
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: Counter = Counter()
@@ -148,7 +155,10 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000)
     terms = {r["term"]: float(r["odds"]) for r in sure.where("least > 0.5").orderBy(F.desc("least"), "term").limit(MOST_TERMS).collect()}
 
     rows = _with_features(sample, terms).select("features", "toxic").collect()
-    return ToxicityModel(terms, _curve(np.array([r["features"] for r in rows]), np.array([r["toxic"] for r in rows], float)))
+    found = np.array([r["toxic"] for r in rows], float)
+    stands_for = np.where(found == 1, max(1.0, totals[1] / most_rows), max(1.0, totals[0] / most_rows))
+    curve = _curve(np.array([r["features"] for r in rows]), found, stands_for)
+    return ToxicityModel(terms, curve) if terms or curve[0] < 0 else NOTHING_LEARNED
 
 
 def _with_features(docs: DataFrame, terms: dict[str, float]) -> DataFrame:

@@ -12,7 +12,8 @@ from cofriends.llm.decontaminate import benchmark_leaks
 from cofriends.llm.near_copies import near_copy_groups
 from cofriends.llm.ngram_trie import score_texts
 from cofriends.llm.repeats import remove_repeats
-from cofriends.llm.toxicity import ToxicityModel, clause_score, learn_toxicity, score_toxicity
+from cofriends.llm.toxicity import clause_score, learn_toxicity, score_toxicity
+from corpus_pipeline import drop_toxic
 from pyspark.sql import functions as F
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -134,7 +135,21 @@ def test_toxicity_is_learned_from_labels(spark, make_docs):
     scores = {r["doc_id"]: r["score"] for r in score_toxicity(docs, learn_toxicity(docs.select("doc_id", "text"), labels)).collect()}
     assert all((scores[i] >= 0.5) == (i % 4 == 0) for i in range(160, 200))
     assert scores[500] == scores[501] < 0.5
-    assert learn_toxicity(docs.select("doc_id", "text"), labels.where("toxic = 0")) == ToxicityModel({}, (0.0,) * 4)
+
+
+def test_rare_toxic_labels_are_learned_from_a_bounded_sample(spark, make_docs):
+    rows = [(i, " ".join(invented(i, 40) + (["dolt", "you"] * 2 if i % 50 == 0 else []))) for i in range(600)]
+    labels = spark.createDataFrame([(i, int(i % 50 == 0)) for i in range(600)], "doc_id long, toxic int")
+    docs = make_docs(rows)
+    model = learn_toxicity(docs.select("doc_id", "text"), labels, most_rows=20)
+    scores = {r["doc_id"]: r["score"] for r in score_toxicity(docs, model).collect()}
+    assert all((scores[i] >= 0.5) == (i % 50 == 0) for i in range(600))
+
+
+@pytest.mark.parametrize("labelled", [[], [(1, 0), (2, 0)], [(1, 1), (2, 1)]])
+def test_labels_of_one_kind_drop_no_document(spark, make_docs, tmp_path, labelled):
+    spark.createDataFrame(labelled, "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    assert drop_toxic(spark, make_docs([(1, "some words"), (2, "other words"), (3, None)]), str(tmp_path)).count() == 3
 
 
 def test_text_probabilities_follow_the_formula(make_docs):
