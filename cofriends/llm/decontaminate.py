@@ -4,7 +4,8 @@ Texts become templates: numbers, units and names turn into typed placeholders an
 words lose their case and punctuation. Windows of five template words are joined between
 documents and benchmark by their hash. Matches of one item at one offset form an
 alignment. There, each number or name of the item must stand for one and the same value
-in the document, as it does when a question was given new parameters.
+in the document, as it does when a question was given new parameters. A long enough run of
+unchanged words counts whatever the rest of the alignment holds.
 """
 
 from __future__ import annotations
@@ -32,6 +33,11 @@ UNITS = (
 ).split()
 _MARKS = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 FILTER_BITS = 1 << 24
+#: The most words in a row that the sorted places of windows cover.
+_LONGEST_RUN = f"""aggregate(array_sort(unchanged), named_struct('begin', -9L, 'last', -9L, 'most', 0L),
+    (s, p) -> named_struct('begin', if(p <= s.last + {WINDOW_WORDS}, s.begin, p), 'last', p,
+        'most', greatest(s.most, p + {WINDOW_WORDS} - if(p <= s.last + {WINDOW_WORDS}, s.begin, p))),
+    s -> cast(s.most as int))"""
 
 
 def template(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -97,7 +103,8 @@ def benchmark_leaks(
     """Documents that hold a benchmark item or a long part of one, reworded in its numbers, units or names or not.
 
     Returns one row per document and item: ``doc_id, item_id, matched_words, item_words`` and
-    ``changed`` (placeholders with another value than in the item). Documents without a leak
+    ``changed`` (placeholders with another value than in the item). Where the changes contradict
+    each other, only the longest run of unchanged words counts as matched. Documents without a leak
     are not in the result. Null and empty texts match nothing, nor do items of fewer than
     five words. Rows with a null id are left out, and repeated rows give one result.
 
@@ -129,14 +136,18 @@ def benchmark_leaks(
     alignment = ["doc_id", "item_id", "shift"]
     matched = pairs.groupBy(alignment).agg(
         F.collect_set("item_place").alias("places"),
+        F.collect_set(F.when(F.expr("forall(arrays_zip(item_slots, slots), v -> v.item_slots = 0 or v.item_slots = v.slots)"), F.col("item_place"))).alias("unchanged"),
         F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots")))).alias("values"),
     )
     filled = F.filter("values", lambda v: v["item_slots"] != 0)
     one_value = F.size(filled) == F.size(F.array_distinct(F.transform(filled, lambda v: v["item_slots"])))
     words = F.size(F.array_distinct(F.flatten(F.transform("places", lambda p: F.sequence(p, p + WINDOW_WORDS - 1)))))
     sizes = items.groupBy("item_id").agg(F.max(F.size(F.expr(r"filter(split(text, '[ \t\n\r\f\u000B]+'), w -> w != '')"))).alias("item_words"))
-    judged = matched.where(one_value).select(
-        *alignment, words.alias("matched_words"), F.size(F.filter(filled, lambda v: v["item_slots"] != v["slots"])).alias("changed")
+    changed = F.size(F.filter(filled, lambda v: v["item_slots"] != v["slots"]))
+    judged = matched.select(
+        *alignment,
+        F.when(one_value, words).otherwise(F.expr(_LONGEST_RUN)).alias("matched_words"),
+        F.when(one_value, changed).otherwise(0).alias("changed"),
     )
     enough = F.col("matched_words") >= F.least(F.lit(LEAST_WORDS), F.ceil(F.col("item_words") * LEAST_SHARE))
     judged = judged.join(sizes, "item_id").where(enough)

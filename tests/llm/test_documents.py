@@ -108,7 +108,9 @@ QUESTION = "A train leaves Boston at 40 km per hour and meets Alice after 3 hour
     [
         (QUESTION, True),
         ("Well then. " + QUESTION.replace("40", "55").replace("Boston", "Paris").replace("Alice", "Bob") + " End.", True),
-        (QUESTION.replace("Boston now", "Rome now").replace("40", "55"), False),
+        # Fourteen words in a row are unchanged here, and at most eight in the next text.
+        (QUESTION.replace("Boston now", "Rome now").replace("40", "55"), True),
+        (QUESTION.replace("Boston now", "Rome now").replace("40", "55").replace("meets Alice", "meets Bob"), False),
         (" ".join(QUESTION.split()[:6]), False),
         ("", False),
         (None, False),
