@@ -2,7 +2,8 @@
 
 Texts become templates: numbers, units and names turn into typed placeholders and other
 words lose their case and punctuation. Windows of five template words are joined between
-documents and benchmark by their hash. Matches of one item at one offset form an
+documents and benchmark by their hash; those that are mostly placeholders say too little
+as templates and are joined by their literal words. Matches of one item at one offset form an
 alignment. There, each number or name of the item must stand for one and the same value
 in the document, as it does when a question was given new parameters. A long enough run of
 unchanged words counts whatever the rest of the alignment holds.
@@ -23,8 +24,10 @@ from cofriends.llm.words import slices, window_hashes, word_ids, word_lists
 WINDOW_WORDS = 5
 #: An alignment counts from this many matched words, or from this share of a shorter item.
 LEAST_WORDS, LEAST_SHARE = 13, 0.8
-#: Words of a window that must not be placeholders.
+#: Words of a window that must not be placeholders for it to be compared as a template.
 LEAST_PLAIN = 3
+#: Sets the hashes of literal windows apart from those of templates.
+_LITERAL = np.uint64(0x5851F42D4C957F2D)
 UNITS = (
     "mm cm m km in ft yd mi mg g kg t lb oz ml l s sec min h hr ms px kb mb gb tb hz khz mhz ghz w kw mwh kwh v a pa bar "
     "meter meters metre metres mile miles inch inches foot feet gram grams kilogram kilograms pound pounds liter liters litre "
@@ -75,21 +78,33 @@ def template(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
 
 
 def _windows(part: pa.RecordBatch, key: str, wanted: np.ndarray | None = None) -> pa.RecordBatch:
-    """The windows of each text: key, place, hash, and the values behind its placeholders."""
+    """The windows of each text: key, place, hash, and the values behind its placeholders.
+
+    Windows with few placeholders are templates. An item has literal windows where it has no
+    template, and at its first word, which may look like a name within a document. Documents
+    have literal windows everywhere, of which only those ``wanted`` by an item are kept.
+    """
     shape, slots, starts, held = template(part.column("text"))
-    hashes = window_hashes(shape, WINDOW_WORDS)
     text = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
+    hashes = window_hashes(shape, WINDOW_WORDS)
     count = len(hashes)
+    literal = window_hashes(np.where(held, slots, shape), WINDOW_WORDS) ^ _LITERAL
     filled = np.concatenate([[0], np.cumsum(held)])
-    kept = text[:count] == text[WINDOW_WORDS - 1 :][:count]
-    kept &= filled[WINDOW_WORDS:][:count] - filled[:count] <= WINDOW_WORDS - LEAST_PLAIN
-    if wanted is not None:
-        place = hashes & np.uint64(FILTER_BITS - 1)
-        kept &= wanted[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1 == 1
-    at = np.flatnonzero(kept)
+    whole = text[:count] == text[WINDOW_WORDS - 1 :][:count]
+    plain = filled[WINDOW_WORDS:][:count] - filled[:count] <= WINDOW_WORDS - LEAST_PLAIN
+
+    def chosen(values: np.ndarray, kept: np.ndarray) -> np.ndarray:
+        if wanted is not None:
+            place = values & np.uint64(FILTER_BITS - 1)
+            kept = kept & (wanted[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1 == 1)
+        return np.flatnonzero(kept)
+
+    first = np.arange(count) == starts[text[:count]]
+    as_template, as_words = chosen(hashes, whole & plain), chosen(literal, whole & (~plain | first) if wanted is None else whole)
+    at, hashes = np.concatenate([as_template, as_words]), np.concatenate([hashes[as_template], literal[as_words]])
     values = slots[at[:, None] + np.arange(WINDOW_WORDS)].view(np.int64).ravel() if count else np.zeros(0, np.int64)
     offsets = pa.array(np.arange(len(at) + 1, dtype=np.int32) * WINDOW_WORDS)
-    columns = [part.column(key).take(pa.array(text[at])), pa.array(at - starts[text[at]]), pa.array(hashes[at].view(np.int64))]
+    columns = [part.column(key).take(pa.array(text[at])), pa.array(at - starts[text[at]]), pa.array(hashes.view(np.int64))]
     return pa.RecordBatch.from_arrays([*columns, pa.ListArray.from_arrays(offsets, pa.array(values))], [key, "place", "window", "slots"])
 
 

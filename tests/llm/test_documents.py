@@ -122,6 +122,17 @@ def test_leaks_follow_changed_numbers_and_names(spark, make_docs, text, found):
     assert got == ([(8, 1)] if found else [])
 
 
+@pytest.mark.parametrize(
+    "item",
+    ["Order the numbers 14 62 35 87 90 23 41 58 from least to greatest", "Add 3 4 5 6 7", "Did Anna Bert Carl Dora Emil Fred meet?"],
+)
+def test_exact_copies_rich_in_numbers_or_names_are_leaks(spark, make_docs, item):
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    size = len(item.split())
+    got = benchmark_leaks(make_docs([(1, item), (2, f"so 7 {item} and more"), (3, "Order the numbers 1 2 3 4 5 6")]), items)
+    assert sorted(map(tuple, got.collect())) == [(1, 1, size, size, 0), (2, 1, size, size, 0)]
+
+
 def test_clause_scores_depend_on_the_words_around_a_find():
     terms = {"fool": 4.0}
     alone = clause_score(["what", "a", "fool"], terms)
