@@ -1,8 +1,9 @@
 """The main text of web pages, found by scoring the tree of their elements.
 
 Each block of text passes points for its length and commas to the elements around it,
-fewer the farther away they are and the more of it is links. The best container, with
-siblings that score alike, is the article. Elements that never belong to one (menus,
+fewer the farther away they are and the more of it is links. An element marked as an
+article gets them undiminished, so that its parts do not outdo it; the mark decides
+nothing else. The best container, with siblings that score alike, is the article. Elements that never belong to one (menus,
 headers, footers, sidebars, forms, scripts) are left out beforehand.
 """
 
@@ -139,7 +140,7 @@ def _pass_points(block: _Element, text: str, linked: int) -> None:
     points *= 1 - linked / len(text)
     node, share = block if block.tag not in TEXT_BLOCKS else block.parent, 1.0
     while node is not None:
-        node.score += points * share
+        node.score += points if node.article else points * share
         node.chars += len(text)
         node.linked += linked
         node, share = node.parent, share / 2
@@ -160,13 +161,9 @@ def main_text(html: str | None) -> str:
             node = node.parent
 
     containers = {id(n): n for block, _ in blocks for n in above(block) if n.tag not in TEXT_BLOCKS}
-    marked = [n for n in containers.values() if n.article]
-    best = max(marked or containers.values(), key=value)
-    best = [n for n in above(best) if n.article][-1] if marked else best
+    best = max(containers.values(), key=value)
     least = SIBLING_SHARE * value(best)
-    kept = {id(best)} if marked else {
-        id(n) for n in containers.values() if n is best or n.parent is best.parent and value(n) >= least
-    }
+    kept = {id(n) for n in containers.values() if n is best or n.parent is best.parent and value(n) >= least}
     return "\n".join(text for block, text in blocks if any(id(n) in kept for n in above(block)))
 
 

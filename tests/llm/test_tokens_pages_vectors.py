@@ -85,6 +85,10 @@ def test_packing_keeps_every_token_once(make_docs, tokenizers):
         ('<div class="ad">Buy now, cheap, today!</div><div id=main><p>Some text, with commas, here.</p></div><aside>x</aside>', "Some text, with commas, here."),
         ('<article><p>Text</p><div class="comments"><p>First!</p></div><script>var a="</p>";</script></article>', "Text"),
         ("<article><p>Cut off in the midd", "Cut off in the midd"),
+        ("<div><article><p>First part, long.</p></article><article><p>Second part, long.</p></article></div>", "First part, long.\nSecond part, long."),
+        ("<div><div><p>First part, long.</p></div><div><p>Second part, long.</p></div></div>", "First part, long.\nSecond part, long."),
+        ("<article><section><p>" + "One, two, " * 9 + "three.</p></section><section><p>End</p></section></article>", "One, two, " * 9 + "three.\nEnd"),
+        ("<div><article><p>Teaser</p></article></div><div><p>" + "One, two, " * 9 + "three.</p></div>", "One, two, " * 9 + "three."),
         ("no markup", "no markup"),
         ("", ""),
         (None, ""),
