@@ -115,12 +115,12 @@ def score_texts(docs: DataFrame, held_out: Column, id_column: str = "doc_id", te
             yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], ["word", "n"])
 
     words = texts.where("not held_out").mapInArrow(counted, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    total = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    end = F.col("word") == int(np.uint64(END).view(np.int64))
+    total = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.coalesce(F.sum(F.when(end, F.col("n"))), F.lit(0))).first()
     top = words.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toArrow()
-    train_tokens, distinct = int(total[0]), int(total[1])
+    train_tokens, distinct, ends = map(int, total)
     divisor = train_tokens + 0.5 * (distinct + 1)
     ids, counts = top["word"].to_numpy().view(np.uint64), top["n"].to_numpy()
-    ends = int(counts[ids == END].sum())
     others = ids != END
     table = Frequent(np.concatenate([ids[others], [END, START]]), np.concatenate([counts[others], [ends, ends]]))
     shards = max(1, math.ceil(train_tokens / SHARD_TOKENS))

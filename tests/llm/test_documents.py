@@ -8,6 +8,7 @@ import re
 import numpy as np
 import pytest
 
+from cofriends.llm import ngram_trie
 from cofriends.llm.decontaminate import benchmark_leaks
 from cofriends.llm.near_copies import near_copy_groups
 from cofriends.llm.ngram_trie import score_texts
@@ -191,3 +192,11 @@ def test_text_probabilities_follow_the_formula(make_docs):
         assert r["base_score"] == pytest.approx(sum(math.log10(share(w)) for w in words))
         expected = sum(math.log10(follows(b, w)) for b, w in zip([0, *words[:-1]], words, strict=True))
         assert r["score"] == pytest.approx(expected, abs=2e-3 * len(words))
+
+
+def test_ends_of_texts_are_known_however_rare(make_docs, monkeypatch):
+    monkeypatch.setattr(ngram_trie, "FREQUENT_WORDS", 2)
+    rows = [(1, "a a a b b b c c"), (2, None)]
+    got = {r["doc_id"]: r for r in score_texts(make_docs(rows), F.col("doc_id") == 2).collect()}
+    assert (got[1]["n_known"], got[2]["n_known"]) == (9, 1)
+    assert got[2]["base_score"] == pytest.approx(np.log10(1.5 / (9 + 0.5 * 5)))
