@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import SAMPLE_ANSWER, SAMPLE_FILES, make_lines, pair_map, write_text_files
+from builders import SAMPLE_ANSWER, SAMPLE_FILES, make_lines, pair_map, write_text_files
 
 from cofriends import operators as ops
 from cofriends.plans import jobs

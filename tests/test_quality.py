@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import make_files
+from builders import make_files
 
 from cofriends.functions import is_ascii_digits
 from cofriends.operators.graph import friend_popularity

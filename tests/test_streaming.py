@@ -6,7 +6,7 @@ import datetime
 import re
 from itertools import combinations
 
-from conftest import LINES_SCHEMA, pair_map
+from builders import LINES_SCHEMA, pair_map
 
 from cofriends.plans import jobs
 from cofriends.streaming import (
