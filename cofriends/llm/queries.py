@@ -16,6 +16,7 @@ from cofriends.llm.ngram_trie import score_texts
 from cofriends.llm.packing import pack_documents
 from cofriends.llm.shared import new_shared_folder
 from cofriends.llm.near_copies import near_copy_groups
+from cofriends.llm.near_vectors import near_vector_groups
 from cofriends.llm.repeats import remove_repeats
 from cofriends.llm.token_files import read_token_files, write_token_files
 from cofriends.llm.top_scores import top_scores
@@ -36,6 +37,13 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def whole_vectors(embeddings: DataFrame, scale: int, *keep: str) -> DataFrame:
+    """``vec_id``, the columns to keep, and ``vector``: each number times ``scale``, rounded down. Rows with a null or non-finite number go."""
+    finite = "embedding is not null and forall(embedding, x -> x is not null and abs(x) < double('infinity') and not isnan(x))"
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale))
+    return embeddings.where(finite).select("vec_id", *keep, whole.alias("vector"))
+
+
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The verdict of the allow and block list on every page's address."""
     return filter_urls(read_table(spark, tables_dir, "pages"), URL_RULES)
@@ -69,9 +77,7 @@ def packed_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def best_vector_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 best matches of every 20th vector among all others, by integer inner product."""
-    finite = "embedding is not null and forall(embedding, x -> x is not null and abs(x) < double('infinity') and not isnan(x))"
-    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64))
-    vectors = read_table(spark, tables_dir, "embeddings").where(finite).select("vec_id", whole.alias("vector"))
+    vectors = whole_vectors(read_table(spark, tables_dir, "embeddings"), 64)
     return top_scores(vectors, vectors.where("vec_id % 20 = 0"), k=20)
 
 
@@ -104,3 +110,8 @@ def document_log_probabilities(spark: SparkSession, tables_dir: str) -> DataFram
     """The log10 probability of every document by a model of four fifths of them."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
     return score_texts(read_table(spark, tables_dir, "documents"), held_out)
+
+
+def vector_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The links and the group of every vector, by a cosine of 0.95 or more."""
+    return near_vector_groups(read_table(spark, tables_dir, "embeddings"), least_cosine=0.95)
