@@ -29,6 +29,8 @@ TABLES, GROUPS, PROBES = 10, 2, 4
 CELL = 5.0
 #: Cells with as many vectors are tried as tight groups.
 CROWDED = 32
+#: Vectors hashed at a time; each is compared with all cells around its own.
+HASHED_ROWS = 256
 
 
 def unit_rows(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -52,7 +54,7 @@ def _with_cells(vectors: DataFrame, least_cosine: float) -> DataFrame:
     """``id, cells``: for each table, a vector's own cell and then those it looks into."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(at, HASHED_ROWS) for whole in batches for at in range(0, whole.num_rows, HASHED_ROWS)):
             for rows, units in unit_rows(batch.column("v")):
                 cells = _tables(units.shape[1], least_cosine).cells(units).reshape(len(units), -1).view(np.int64)
                 lists = pa.ListArray.from_arrays(np.arange(len(units) + 1, dtype=np.int32) * cells.shape[1], cells.ravel())
