@@ -60,15 +60,34 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return least.astype(">u4")
 
 
+def parities(shingles: np.ndarray) -> bytes:
+    """For each place of a bit table, whether an odd number of the set's hashes fall there.
+
+    The table has a power of two of places, one at least for each hash. A longer table
+    becomes a shorter one by xor of its halves.
+    """
+    places = 1 << max(6, (len(shingles) - 1).bit_length())
+    counts = np.bincount((shingles & np.uint64(places - 1)).astype(np.int64), minlength=places)
+    return np.packbits((counts & 1).astype(np.uint8), bitorder="little").tobytes()
+
+
+def least_difference(x: bytes, y: bytes) -> int:
+    """A number of hashes that two sets differ by at least, from their bit tables: every odd place has one."""
+    size = min(len(x), len(y))
+    folded = (np.bitwise_xor.reduce(np.frombuffer(z, np.uint8).reshape(-1, size), axis=0) for z in (x, y))
+    return int.from_bytes(np.bitwise_xor(*folded).tobytes(), "little").bit_count()
+
+
 def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in slices(batches, "text"):
-        sizes, first, second, keys = [], [], [], []
+        sizes, first, second, keys, bits = [], [], [], [], []
         for shingles in shingle_sets(part.column("text")):
             sizes.append(len(shingles))
             first.append(mixed(shingles * np.uint64(FIRST)).sum(dtype=np.uint64))
             second.append(mixed(shingles ^ np.uint64(SECOND)).sum(dtype=np.uint64))
             data = signature(shingles).tobytes() if len(shingles) else b""
             keys.append([data[i : i + 4 * DEPTH] for i in range(0, len(data), 4 * DEPTH)])
+            bits.append(parities(shingles))
         yield pa.RecordBatch.from_arrays(
             [
                 part.column("doc_id"),
@@ -76,8 +95,9 @@ def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pa.array(np.array(first, np.uint64).view(np.int64)),
                 pa.array(np.array(second, np.uint64).view(np.int64)),
                 pa.array(keys, pa.list_(pa.binary())),
+                pa.array(bits, pa.binary()),
             ],
-            ["doc_id", "n_shingles", "set_a", "set_b", "orders"],
+            ["doc_id", "n_shingles", "set_a", "set_b", "orders", "bits"],
         )
 
 
@@ -133,8 +153,26 @@ def candidate_pairs(profiles: DataFrame) -> DataFrame:
     return near.union(_central_pairs(keys)).where("a < b").distinct()
 
 
+def possible_pairs(pairs: DataFrame, sets: DataFrame, least_percent: int) -> DataFrame:
+    """The pairs that may have the stated similarity, going by the sizes and bit tables of ``sets``: ``doc_id, n_shingles, bits``.
+
+    It drops no pair that has it, and most others, so that few texts need to be moved.
+    """
+
+    def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            apart = [least_difference(x, y) for x, y in zip(batch["bits_a"].to_pylist(), batch["bits_b"].to_pylist(), strict=True)]
+            total = batch["n_a"].to_numpy() + batch["n_b"].to_numpy()
+            yield batch.select(["a", "b"]).filter(pa.array((100 + least_percent) * np.array(apart, np.int64) <= (100 - least_percent) * total))
+
+    for end in ("a", "b"):
+        pairs = pairs.join(sets.select(F.col("doc_id").alias(end), F.col("n_shingles").alias(f"n_{end}"), F.col("bits").alias(f"bits_{end}")), end)
+    near = pairs.where(f"100 * least(n_a, n_b) >= {least_percent} * greatest(n_a, n_b)")
+    return near.select("a", "b", "n_a", "n_b", "bits_a", "bits_b").mapInArrow(likely, "a long, b long")
+
+
 def confirmed_pairs(pairs: DataFrame, texts: DataFrame, least_percent: int) -> DataFrame:
-    """The pairs whose full sets have ``100 * intersection >= least_percent * union``."""
+    """The pairs ``a < b`` whose full sets have ``100 * intersection >= least_percent * union``."""
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text_a"):
@@ -144,9 +182,9 @@ def confirmed_pairs(pairs: DataFrame, texts: DataFrame, least_percent: int) -> D
                 kept.append(100 * shared >= least_percent * (len(x) + len(y) - shared))
             yield part.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
-    left = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
-    right = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b").mapInArrow(confirm, "a long, b long")
+    ends = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("doc_id"))
+    both = ends.join(texts, "doc_id").groupBy("a", "b").agg(F.min_by("text", "doc_id").alias("text_a"), F.max_by("text", "doc_id").alias("text_b"))
+    return both.mapInArrow(confirm, "a long, b long")
 
 
 def _run_counts(texts: DataFrame) -> np.ndarray:
@@ -217,20 +255,24 @@ def near_copy_groups(docs: DataFrame, least_percent: int = 85, id_column: str =
     """
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
     profiles = written(
-        texts.mapInArrow(_profiles, "doc_id long, n_shingles long, set_a long, set_b long, orders array<binary>"), "signatures"
+        texts.mapInArrow(_profiles, "doc_id long, n_shingles long, set_a long, set_b long, orders array<binary>, bits binary"), "signatures"
     )
     named = profiles.where("n_shingles > 0 and doc_id is not null")
     same = named.groupBy("set_a", "set_b", "n_shingles")
-    classes = written(same.agg(F.min("doc_id").alias("first"), F.min_by("orders", "doc_id").alias("orders")), "classes")
-    pairs = candidate_pairs(classes.select(F.col("first").alias("doc_id"), "orders"))
-    links = confirmed_pairs(pairs, texts, least_percent)
+    classes = written(same.agg(F.min("doc_id").alias("first"), F.min_by(F.struct("orders", "bits"), "doc_id").alias("of_first")), "classes")
+    sets = classes.select(F.col("first").alias("doc_id"), "n_shingles", "of_first.*")
+
+    def linked_pairs(pairs: DataFrame) -> DataFrame:
+        return confirmed_pairs(written(possible_pairs(pairs, sets, least_percent), "possible-pairs"), texts, least_percent)
+
+    links = linked_pairs(candidate_pairs(sets.select("doc_id", "orders")))
     linked = connected_components(links)
     groups = classes.join(linked, F.col("first") == F.col("node"), "left").select(
         "set_a", "set_b", "n_shingles", "first", F.coalesce("component", "first").alias("group")
     )
     groups = written(groups, "groups")
     named_groups = groups.select(F.col("first").alias("doc_id"), "group")
-    missed = confirmed_pairs(pairs_between_groups(texts, named_groups, least_percent), texts, least_percent)
+    missed = linked_pairs(pairs_between_groups(texts, named_groups, least_percent))
     for end in ("a", "b"):
         missed = missed.join(named_groups.select(F.col("doc_id").alias(end), F.col("group").alias(f"group_{end}")), end)
     merged = connected_components(missed, "group_a", "group_b")
@@ -238,6 +280,6 @@ def near_copy_groups(docs: DataFrame, least_percent: int = 85, id_column: str =
         "set_a", "set_b", "n_shingles", F.coalesce("component", "group").alias("group")
     )
     component = F.when(F.col("n_shingles") > 0, F.col("group")).otherwise(F.col("doc_id"))
-    found = profiles.drop("orders").join(groups, ["set_a", "set_b", "n_shingles"], "left")
+    found = profiles.drop("orders", "bits").join(groups, ["set_a", "set_b", "n_shingles"], "left")
     found = found.select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), component).alias("component_id"))
     return found.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
