@@ -17,6 +17,10 @@ from pyspark.sql import functions as F
 # inside an id.
 LIST_SEPARATORS = " \t\r\n\f"
 
+# All white space that exports are known to hold, vertical tabs included, and digits as wide as CJK characters.
+WHITE_SPACE = " \t\r\n\v\f"
+FULL_WIDTH_DIGITS = "０１２３４５６７８９"
+
 # Characters that the saved-index text format cannot carry inside an id:
 # tab (ends the friend), comma (separates members) and line breaks.
 INDEX_FORBIDDEN = "\t,\n\r"
@@ -74,6 +78,12 @@ def strip_leading_zeros(s: Column | str) -> Column:
     return F.when(stripped == "", F.lit("0")).otherwise(stripped)
 
 
+def repaired_id(s: Column | str) -> Column:
+    """One spelling for each numeric id: no white space at the ends, plain digits, no leading zeros. Other ids keep theirs."""
+    plain = F.translate(F.btrim(_col(s), F.lit(WHITE_SPACE)), FULL_WIDTH_DIGITS, "0123456789")
+    return F.when(is_ascii_digits(plain), strip_leading_zeros(plain)).otherwise(plain)
+
+
 def pair_key(person_a: Column | str, person_b: Column | str) -> Column:
     """The text ``[a,b],`` whose bytes order the written result lines."""
     return F.concat(F.lit("["), _col(person_a), F.lit(","), _col(person_b), F.lit("],"))

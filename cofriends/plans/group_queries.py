@@ -7,12 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from cofriends import operators as ops
+from cofriends.operators import network
 from cofriends.operators import requests as req
 from cofriends.operators import rosters as ros
 from cofriends.plans import jobs
 from cofriends.plans.common import (
     line_adjacency,
+    page_edges,
     page_sets,
+    pages_adjacency,
     pair_requests,
     rosters,
     saved_index_lines,
@@ -92,3 +95,13 @@ def saved_index_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
 def common_friends_from_saved_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Common friends finished from a saved index alone."""
     return jobs.common_friends_from_saved_index_job(saved_index_lines(spark, tables_dir))
+
+
+def friends_as_of_request(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The mutual friends known when each lookup came, and those that only later exports brought."""
+    return req.friends_as_of_request(pair_requests(spark, tables_dir), pages_adjacency(spark, tables_dir, keep=("exported_at",)))
+
+
+def introduction_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The shortest chain of mutual friendships between the two people of each lookup."""
+    return network.introduction_paths(pair_requests(spark, tables_dir), page_edges(spark, tables_dir))

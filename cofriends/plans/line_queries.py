@@ -159,3 +159,8 @@ def duplicate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files that landed on a later day than the date in their name."""
     return quality.late_files(friend_lines(spark, tables_dir))
+
+
+def repair_ids_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every friend list with one spelling for each numeric id."""
+    return jobs.repair_ids_job(friend_lines(spark, tables_dir))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cofriends import operators as ops
-from cofriends.operators import circles
+from cofriends.operators import circles, communities, influence, network
 from cofriends.plans.common import page_edges, pages_adjacency
 
 WELCOME_ACCOUNT = "1"
@@ -77,3 +77,23 @@ def friend_circles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def friend_clustering(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The share of pairs among each person's friends who know each other."""
     return circles.friend_clustering(page_edges(spark, tables_dir))
+
+
+def friend_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Communities of people with many friendships inside and few to others."""
+    return communities.friend_communities(page_edges(spark, tables_dir))
+
+
+def friend_cores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How firmly everyone is tied into a group of mutual friends."""
+    return network.friend_cores(page_edges(spark, tables_dir))
+
+
+def influence_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """People ranked by who lists them."""
+    return influence.influence_rank(pages_adjacency(spark, tables_dir))
+
+
+def reach_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """About how many others everyone reaches in two and in three steps."""
+    return influence.reach_sizes(pages_adjacency(spark, tables_dir))
