@@ -6,7 +6,11 @@ on its first level and the words before them on the second, so everything about
 lies in one branch. Branches are spread over shards by a hash of the word. The positions of
 all texts are dealt out in the same way, and each shard builds its part of the trie from
 the training texts and scores its share of all positions. Very frequent words are spread
-further, by the word before them. Only a table of the most frequent words is broadcast.
+further, by the word before them.
+
+``m(h)`` grows with ``c(h)``. A shard knows the counts of its own words but not of the words
+before them, so a table of bounded size tells ``m`` for every word by its hash. Where words
+share a place in it, they share a weight, and all probabilities still add up to one.
 """
 
 from __future__ import annotations
@@ -21,15 +25,20 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cofriends.llm.words import mixed, slices, word_ids
+from cofriends.llm.words import mixed, release_memory, slices, word_ids
 
 FREQUENT_WORDS = 1 << 18
-SHARD_TOKENS = 4_000_000
-#: The weight of a word's own frequency after a rare context, and after a frequent one as a share of its count.
-RARE_WEIGHT, FREQUENT_WEIGHT = 4.0, 0.5
+SHARD_TOKENS, SCORED_TOKENS = 4_000_000, 1 << 19
+#: Text that is dealt out to the shards at a time.
+DEALT_BYTES = 8 << 20
+#: The weight of a word's own frequency after another word: a share of the other's count, and so much at least.
+LEAST_WEIGHT, WEIGHT_SHARE = 4.0, 0.5
+WEIGHTS = 1 << 22
+#: Marks a word that is not among the frequent ones; the other bits tell its place in the row's list.
+RARE = np.uint32(1 << 31)
 #: Ids of the end of a text and of the place before its first word.
 END, START = np.uint64(1), np.uint64(2)
-_STEPS, _OFFSET = 1024, 32
+_STEPS = 1024
 
 
 class EliasFano:
@@ -37,10 +46,8 @@ class EliasFano:
 
     def __init__(self, values: np.ndarray):
         self.size, top = len(values), int(values[-1]) + 1 if len(values) else 1
-        bits = max(0, int(math.log2(max(1, top / max(1, self.size)))))
-        self.low_bits = next(b for b in (8, 16, 32, 64) if b >= bits or b == 64) if bits > 4 else 8
-        self.low_bits = min(self.low_bits, 32)
-        low = (values & np.uint64((1 << self.low_bits) - 1)).astype(f"u{self.low_bits // 8}")
+        self.low_bits = max(8, int(math.log2(max(1, top / max(1, self.size)))))
+        low = (values & np.uint64((1 << self.low_bits) - 1)).astype(np.min_scalar_type((1 << self.low_bits) - 1))
         high = (values >> np.uint64(self.low_bits)).astype(np.int64)
         self.buckets = int(high[-1]) + 1 if self.size else 0
         unary = np.zeros(self.size + self.buckets, bool)
@@ -73,17 +80,64 @@ class EliasFano:
 
 
 class Frequent:
-    """The most frequent words with their training counts; others have rank -1."""
+    """The most frequent words with their training counts, and the weights of all words by their hash."""
 
-    def __init__(self, ids: np.ndarray, counts: np.ndarray):
+    def __init__(self, ids: np.ndarray, counts: np.ndarray, places: np.ndarray, most: np.ndarray):
         order = np.argsort(ids)
         self.ids, self.counts = ids[order], counts[order].astype(np.float64)
-        self.weights = np.maximum(RARE_WEIGHT, FREQUENT_WEIGHT * self.counts)
+        self.weights = np.full(WEIGHTS, LEAST_WEIGHT, np.float32)
+        self.weights[places] = np.maximum(LEAST_WEIGHT, WEIGHT_SHARE * most)
 
     def rank(self, ids: np.ndarray) -> np.ndarray:
+        """The place of each word in the table, or -1."""
         at = np.minimum(np.searchsorted(self.ids, ids), len(self.ids) - 1)
         return np.where(self.ids[at] == ids, at, -1)
 
+    def weight(self, ids: np.ndarray) -> np.ndarray:
+        return self.weights[(ids & np.uint64(WEIGHTS - 1)).astype(np.int64)].astype(np.float64)
+
+
+class Shard:
+    """The part of the trie that holds some words: first the words, then what stands before each."""
+
+    def __init__(self, frequent: Frequent, words: np.ndarray, contexts: np.ndarray):
+        names, counts = np.unique(words, return_counts=True)
+        self.frequent, self.words, self.counts = frequent, EliasFano(names), counts.astype(np.float64)
+        self.names = np.unique(contexts)
+        pairs, self.pair_counts = np.unique(self._pairs(np.searchsorted(names, words), contexts), return_counts=True)
+        self.pairs = EliasFano(pairs)
+        del pairs
+        self.quantised = np.rint(np.log2(self.pair_counts) * _STEPS).astype(np.uint16)
+
+    def _pairs(self, node: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+        """Contexts relative to their word, laid end to end."""
+        return node.astype(np.uint64) << np.uint64(32) | np.searchsorted(self.names, contexts).astype(np.uint64)
+
+    def score(self, words: np.ndarray, contexts: np.ndarray, divisor: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each position: log10 by the word's frequency alone, its share of the text's log10 probability, and whether the word is known.
+
+        A rare context divides by its own count, which only its own shard knows; that shard
+        adds this part where the context stands as a word.
+        """
+        rank, before = self.frequent.rank(words), self.frequent.rank(contexts)
+        node = self.words.find(words)
+        count = np.zeros(len(words))
+        count[node >= 0] = self.counts[node[node >= 0]]
+        hot, known = rank >= 0, before >= 0
+        count[hot] = self.frequent.counts[rank[hot]]
+        share, weight = (count + 0.5) / divisor, self.frequent.weight(contexts)
+        met = np.flatnonzero(node >= 0)
+        at = np.searchsorted(self.names, contexts[met])
+        met = met[(at < len(self.names)) & (self.names[np.minimum(at, len(self.names) - 1)] == contexts[met])]
+        child = self.pairs.find(self._pairs(node[met], contexts[met]))
+        met, child = met[child >= 0], child[child >= 0]
+        pairs = np.zeros(len(words))
+        pairs[met] = np.exp2(self.quantised[child] / _STEPS)
+        score = np.log10(pairs + weight * share)
+        score[known] -= np.log10(self.frequent.counts[before[known]] + weight[known])
+        score[~hot] -= np.log10(count[~hot] + self.frequent.weight(words[~hot]))
+        return np.log10(share), score, count > 0
+
 
 def _positions(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The words of each text and its end, what stands before each, and the number of tokens of each text."""
@@ -95,7 +149,32 @@ def _positions(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return tokens, before, np.diff(starts)
 
 
-_ROW = "slice long, shard int, doc_ids array<long>, held_out array<boolean>, counts binary, word_low binary, word_high binary, context binary"
+_ROW = "slice long, shard int, doc_ids array<long>, held_out array<boolean>, texts binary, counts binary, rare binary, words binary, contexts binary"
+_SUMS = "slice long, doc_ids array<long>, held_out array<boolean>, texts binary, tokens binary, known binary, base binary, score binary"
+
+
+_KINDS = {"tokens": np.int32, "known": np.int32, "base": np.float64, "score": np.float64}
+_TYPES = {"long": pa.int64(), "int": pa.int32(), "binary": pa.binary(), "array<long>": pa.list_(pa.int64()), "array<boolean>": pa.list_(pa.bool_())}
+
+
+def _schema(columns: str) -> pa.Schema:
+    return pa.schema([(name, _TYPES[kind]) for name, kind in (c.split(" ") for c in columns.split(", "))])
+
+
+def _names(columns: str) -> list[str]:
+    return _schema(columns).names
+
+
+def _coded(rank: np.ndarray, ids: np.ndarray, rare: np.ndarray) -> bytes:
+    return np.where(rank >= 0, rank.astype(np.uint32), RARE | np.searchsorted(rare, ids).astype(np.uint32)).tobytes()
+
+
+def _decoded(data: bytes, rare: np.ndarray, frequent: Frequent) -> np.ndarray:
+    codes = np.frombuffer(data, np.uint32)
+    is_rare = codes >= RARE
+    ids = frequent.ids[np.where(is_rare, 0, codes)]
+    ids[is_rare] = rare[codes[is_rare] ^ RARE]
+    return ids
 
 
 def score_texts(docs: DataFrame, held_out: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -122,88 +201,68 @@ def score_texts(docs: DataFrame, held_out: Column, id_column: str = "doc_id", te
     divisor = train_tokens + 0.5 * (distinct + 1)
     ids, counts = top["word"].to_numpy().view(np.uint64), top["n"].to_numpy()
     others = ids != END
-    table = Frequent(np.concatenate([ids[others], [END, START]]), np.concatenate([counts[others], [ends, ends]]))
+    heavy = words.where(F.col("n") * WEIGHT_SHARE > LEAST_WEIGHT).groupBy(F.col("word").bitwiseAND(WEIGHTS - 1).alias("place")).agg(F.max("n").alias("n")).toArrow()
+    places, most = np.append(heavy["place"].to_numpy(), int(START)), np.append(heavy["n"].to_numpy(), ends)
+    table = Frequent(np.concatenate([ids[others], [END, START]]), np.concatenate([counts[others], [ends, ends]]), places, most)
     shards = max(1, math.ceil(train_tokens / SHARD_TOKENS))
     shared = docs.sparkSession.sparkContext.broadcast(table)
 
     def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent, first = shared.value, TaskContext.get().partitionId() << 32
-        for number, part in enumerate(slices(batches, "text")):
+        for number, part in enumerate(slices(batches, "text", DEALT_BYTES)):
             tokens, before, sizes = _positions(part)
             rank, context = frequent.rank(tokens), frequent.rank(before)
-            code = np.where(context >= 0, context, (before >> np.uint64(33)).astype(np.int64) | 1 << 31).astype(np.uint32)
-            spread = np.where(rank >= 0, mixed(tokens + mixed(code.astype(np.uint64))), tokens * np.uint64(0x9E3779B97F4A7C15))
+            # All places of a rare word meet in one shard; those of a frequent one only if the same word stands before them.
+            spread = np.where(rank >= 0, mixed(tokens + mixed(before)), tokens * np.uint64(0x9E3779B97F4A7C15))
             shard = ((spread >> np.uint64(32)) % np.uint64(shards)).astype(np.int32)
-            low = np.where(rank >= 0, rank, (tokens & np.uint64(0xFFFFFFFF)).astype(np.int64)).astype(np.uint32)
-            high = np.where(rank >= 0, 0xFFFF, (tokens >> np.uint64(32)) % np.uint64(0xFFFF)).astype(np.uint16)
-            text = np.repeat(np.arange(len(sizes), dtype=np.int64), sizes)
+            text = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
             order = np.argsort(shard, kind="stable")
-            cuts = np.searchsorted(shard[order], np.arange(shards + 1))
-            held = part.column("held_out")
-            for s in range(shards):
-                own = order[cuts[s] : cuts[s + 1]]
-                in_text = np.bincount(text[own], minlength=len(sizes)).astype(np.uint32)
-                data = [in_text.tobytes(), low[own].tobytes(), high[own].tobytes(), code[own].tobytes()]
-                docs_of = part.column("doc_id").to_pylist() if s == 0 else None
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([first + number]), pa.array([s], pa.int32()), pa.array([docs_of], pa.list_(pa.int64())), pa.array([held.to_pylist()])]
-                    + [pa.array([d], pa.binary()) for d in data],
-                    ["slice", "shard", "doc_ids", "held_out", "counts", "word_low", "word_high", "context"],
-                )
+            met, starts = np.unique(shard[order], return_index=True)
+            doc_ids, held = part.column("doc_id").to_pylist(), part.column("held_out")
+            for s, own in zip(met.tolist(), np.split(order, starts[1:]), strict=True):
+                texts_met, counts = np.unique(text[own], return_counts=True)
+                rare = np.unique(np.concatenate([tokens[own][rank[own] < 0], before[own][context[own] < 0]]))
+                data = [texts_met.astype(np.int32), counts.astype(np.int32), rare]
+                data = [d.tobytes() for d in data] + [_coded(rank[own], tokens[own], rare), _coded(context[own], before[own], rare)]
+                row = [first + number, s, doc_ids, held.take(pa.array(texts_met)).to_pylist(), *data]
+                # The ids travel once, with the first shard; the flags of the texts met, with each.
+                doc_ids = None
+                yield pa.RecordBatch.from_pylist([dict(zip(_names(_ROW), row, strict=True))], schema=_schema(_ROW))
 
     def scored(rows: pa.Table) -> pa.Table:
-        frequent = shared.value
-
-        def joined(name: str, kind: type) -> np.ndarray:
-            return np.frombuffer(b"".join(rows[name].to_pylist()), kind)
-
-        word = joined("word_high", np.uint16).astype(np.uint64) << np.uint64(32) | joined("word_low", np.uint32)
-        context, in_text = joined("context", np.uint32), joined("counts", np.uint32)
-        held = np.array([h for row in rows["held_out"].to_pylist() for h in row], bool)
-        text = np.repeat(np.arange(len(in_text)), in_text)
-        train = ~held[text]
-        # First level: the words of the training texts.
-        words, word_counts = np.unique(word[train], return_counts=True)
-        is_frequent = words >> np.uint64(32) == 0xFFFF
-        word_counts = word_counts.astype(np.float64)
-        word_counts[is_frequent] = frequent.counts[(words[is_frequent] & np.uint64(0xFFFFFFFF)).astype(np.int64)]
-        level = EliasFano(words)
-        node = level.find(word)
-        count = np.where(node >= 0, word_counts[node] if len(words) else 0.0, 0.0)
-        hot = word >> np.uint64(32) == 0xFFFF
-        count[hot] = frequent.counts[(word[hot] & np.uint64(0xFFFFFFFF)).astype(np.int64)]
-        # Second level: contexts relative to their word, laid end to end.
-        seen, seen_counts = np.unique((node[train].astype(np.uint64) << np.uint64(32)) | context[train], return_counts=True)
-        contexts = EliasFano(seen)
-        known = context < 1 << 31
-        weight, context_count = np.full(len(word), RARE_WEIGHT), np.zeros(len(word))
-        weight[known], context_count[known] = frequent.weights[context[known]], frequent.counts[context[known]]
-        fallback = weight * (count + 0.5) / divisor
-        child = contexts.find(np.where(node >= 0, node, 0).astype(np.uint64) << np.uint64(32) | context)
-        child[node < 0] = -1
-        smoothed = np.zeros(len(seen), np.uint16)
-        hit = child >= 0
-        smoothed[child[hit]] = np.rint((np.log2(seen_counts[child[hit]] + fallback[hit]) + _OFFSET) * _STEPS)
-        score = np.log10(fallback)
-        score[hit] = (smoothed[child[hit]] / _STEPS - _OFFSET) * math.log10(2)
-        # What a context divides by: known from the table, or added where the context itself is a word.
-        score[known] -= np.log10(context_count[known] + weight[known])
-        score[~hot] -= np.log10(count[~hot] + RARE_WEIGHT)
-        size = len(in_text)
-        sums = [np.bincount(text, v, size) for v in (np.log10((count + 0.5) / divisor), score, count > 0)] + [in_text]
-        per_row = np.cumsum([0] + [len(h) for h in rows["held_out"].to_pylist()]).astype(np.int32)
-        lists = [pa.ListArray.from_arrays(pa.array(per_row), pa.array(v.astype(np.float64))) for v in sums]
-        return pa.table([rows["slice"], rows["doc_ids"], rows["held_out"], *lists], ["slice", "doc_ids", "held_out", "base", "score", "known", "tokens"])
+        frequent, rows = shared.value, rows.to_pylist()
+        words, contexts = [], []
+        for row in rows:
+            train = ~np.repeat(np.array(row["held_out"], bool), np.frombuffer(row["counts"], np.int32))
+            rare = np.frombuffer(row["rare"], np.uint64)
+            words.append(_decoded(row["words"], rare, frequent)[train])
+            contexts.append(_decoded(row["contexts"], rare, frequent)[train])
+        trie = Shard(frequent, np.concatenate(words), np.concatenate(contexts))
+        del words, contexts
+        found = []
+        for row in rows:
+            counts, rare = np.frombuffer(row["counts"], np.int32), np.frombuffer(row["rare"], np.uint64)
+            word, context = (_decoded(row[c], rare, frequent) for c in ("words", "contexts"))
+            parts = [trie.score(word[at : at + SCORED_TOKENS], context[at : at + SCORED_TOKENS], divisor) for at in range(0, len(word), SCORED_TOKENS)]
+            # Positions came in the order of their shard and then of the text, so each text's stand together.
+            base, score, known = (np.add.reduceat(np.concatenate(c).astype(np.float64), np.cumsum(counts) - counts) for c in zip(*parts, strict=True))
+            sums = [row["texts"], row["counts"], known.astype(np.int32).tobytes(), base.tobytes(), score.tobytes()]
+            found.append(dict(zip(_names(_SUMS), [row["slice"], row["doc_ids"], row["held_out"], *sums], strict=True)))
+        release_memory()
+        return pa.Table.from_pylist(found, schema=_schema(_SUMS))
 
     def summed(rows: pa.Table) -> pa.Table:
-        own = next(i for i, d in enumerate(rows["doc_ids"].to_pylist()) if d is not None)
-        totals = {n: np.sum([np.array(v) for v in rows[n].to_pylist()], axis=0) for n in ("tokens", "known", "base", "score")}
-        columns = [rows["doc_ids"][own].values, rows["held_out"][own].values]
-        columns += [pa.array(totals[n].astype(np.int64 if n in ("tokens", "known") else np.float64)) for n in totals]
+        rows = rows.to_pylist()
+        doc_ids = next(r["doc_ids"] for r in rows if r["doc_ids"] is not None)
+        held, totals = np.zeros(len(doc_ids), bool), {n: np.zeros(len(doc_ids), k) for n, k in _KINDS.items()}
+        for row in rows:
+            texts = np.frombuffer(row["texts"], np.int32)
+            held[texts] = row["held_out"]
+            for name, kind in _KINDS.items():
+                totals[name][texts] += np.frombuffer(row[name], kind)
+        columns = [pa.array(doc_ids, pa.int64()), pa.array(held), *(pa.array(totals[n].astype(np.int64 if k is np.int32 else k)) for n, k in _KINDS.items())]
         return pa.table(columns, ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"])
 
-    parts = texts.mapInArrow(dealt, _ROW).groupBy("shard").applyInArrow(
-        scored, "slice long, doc_ids array<long>, held_out array<boolean>, base array<double>, score array<double>, known array<double>, tokens array<double>"
-    )
+    parts = texts.mapInArrow(dealt, _ROW).groupBy("shard").applyInArrow(scored, _SUMS)
     found = parts.groupBy("slice").applyInArrow(summed, "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double")
     return found.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(train_tokens).cast("long").alias("train_tokens"), "base_score", "score")
