@@ -3,8 +3,10 @@
 Each block of text passes points for its length and commas to the elements around it,
 fewer the farther away they are and the more of it is links. An element marked as an
 article gets them undiminished, so that its parts do not outdo it; the mark decides
-nothing else. The best container, with siblings that score alike, is the article. Elements that never belong to one (menus,
-headers, footers, sidebars, forms, scripts) are left out beforehand.
+nothing else. The best container, with siblings that score alike, is the article. Elements
+that never belong to one (menus, headers, footers, sidebars, forms, scripts) are left out
+beforehand, with their headings. A class or id can only hint at such an element, so one that
+holds nearly all text of a page stays, whatever it is called.
 """
 
 from __future__ import annotations
@@ -45,16 +47,22 @@ LEFT_OUT_NAMES = frozenset(
     "modal overlay newsletter subscribe signup login form search share sharing social related recommended pagination pager "
     "toolbar widget copyright".split()
 )
+#: Those that an id still marks inside an article, where ids of sections are places to link to.
+COMMENT_NAMES = frozenset("comment comments disqus".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 LEFT_OUT_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alertdialog alert menu".split())
 #: Points of a block, and what share of the best score a sibling needs to be kept.
 BLOCK_POINTS, POINTS_PER_COMMA, CHARS_PER_POINT, MOST_LENGTH_POINTS, SIBLING_SHARE = 1.0, 1.0, 100, 3.0, 0.2
+#: The share of a page's text that no sidebar or notice holds.
+NEARLY_ALL = 0.9
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "out", "score", "chars", "linked", "article")
+    __slots__ = ("tag", "parent", "out", "score", "chars", "linked", "article", "doubtful", "in_doubt")
 
-    def __init__(self, tag: str, parent: _Element | None, out: bool, article: bool):
+    def __init__(self, tag: str, parent: _Element | None, out: bool, article: bool, doubtful: bool = False):
         self.tag, self.parent, self.out, self.article = tag, parent, out, article
+        self.doubtful, self.in_doubt = doubtful, doubtful or parent is not None and parent.in_doubt
         self.score = 0.0
         self.chars = self.linked = 0
 
@@ -68,10 +76,7 @@ def _is_left_out(tag: str, attributes: str) -> bool:
         return True
     for name, *values in _ATTRIBUTE.findall(attributes):
         value, name = "".join(values), name.lower()
-        if name in ("class", "id") and tag not in ARTICLE:
-            if not LEFT_OUT_NAMES.isdisjoint(w.lower() for w in _NAME_PARTS.findall(value)):
-                return True
-        elif name == "role" and value.lower() in LEFT_OUT_ROLES:
+        if name == "role" and value.lower() in LEFT_OUT_ROLES:
             return True
         elif name == "aria-hidden" and value.lower() == "true":
             return True
@@ -80,6 +85,40 @@ def _is_left_out(tag: str, attributes: str) -> bool:
     return False
 
 
+def _is_named_so(tag: str, attributes: str, here: _Element) -> bool:
+    """Whether a class or id suggests something other than the article."""
+    if not attributes or tag in ARTICLE or tag in ("body", "html"):
+        return False
+    for name, *values in _ATTRIBUTE.findall(attributes):
+        name, names = name.lower(), LEFT_OUT_NAMES
+        if name == "id" and tag in HEADINGS or name not in ("class", "id"):
+            continue
+        if name == "id" and tag == "section" and any(node.article for node in _above(here)):
+            names = COMMENT_NAMES
+        if not names.isdisjoint(w.lower() for w in _NAME_PARTS.findall("".join(values))):
+            return True
+    return False
+
+
+def _above(node: _Element | None) -> Iterator[_Element]:
+    """The element and all around it."""
+    while node is not None:
+        yield node
+        node = node.parent
+
+
+def _without_doubtful(blocks: list[tuple[_Element, str, int]]) -> list[tuple[_Element, str, int]]:
+    """The blocks outside elements that are named like something else and do not hold nearly all text."""
+    held: dict[int, int] = {}
+    for node, text, _ in blocks:
+        for outer in _above(node) if node.in_doubt else ():
+            if outer.doubtful:
+                held[id(outer)] = held.get(id(outer), 0) + len(text)
+    most = NEARLY_ALL * sum(len(text) for _, text, _ in blocks)
+    gone = {node for node, size in held.items() if size <= most}
+    return [b for b in blocks if not b[0].in_doubt or gone.isdisjoint(map(id, _above(b[0])))]
+
+
 def text_blocks(html: str) -> list[tuple[_Element, str]]:
     """Every block of text outside the left-out elements, with its element, in page order; elements get their scores."""
     top = _Element("", None, False, False)
@@ -89,8 +128,7 @@ def text_blocks(html: str) -> list[tuple[_Element, str]]:
         nonlocal linked
         text = " ".join(unescape("".join(pieces)).split()) if pieces else ""
         if text and not here.out:
-            blocks.append((here, text))
-            _pass_points(here, text, min(linked, len(text)))
+            blocks.append((here, text, min(linked, len(text))))
         pieces.clear()
         linked = 0
 
@@ -112,7 +150,7 @@ def text_blocks(html: str) -> list[tuple[_Element, str]]:
         if tag == "br":
             pieces.append(" ")
         if tag in INLINE or tag == "br":
-            if not closing and tag not in VOID and found[3] and tag not in ("a",) and _is_left_out(tag, found[3]):
+            if not closing and tag not in VOID and found[3] and tag != "a" and (_is_left_out(tag, found[3]) or _is_named_so(tag, found[3], here)):
                 end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(html, at)
                 at = end.end() if end else at
             continue
@@ -130,9 +168,13 @@ def text_blocks(html: str) -> list[tuple[_Element, str]]:
         elif tag not in VOID and not found[3].endswith("/"):
             while here.tag in TEXT_BLOCKS and not (tag in ("p", "td", "th", "li", "tr") and here.tag in ("td", "th", "li", "dd", "tr") and here.tag != tag):
                 here = here.parent
-            here = _Element(tag, here, here.out or _is_left_out(tag, found[3]), tag in ARTICLE or "articleBody" in found[3])
+            out, article = here.out or _is_left_out(tag, found[3]), tag in ARTICLE or "articleBody" in found[3]
+            here = _Element(tag, here, out, article, not out and _is_named_so(tag, found[3], here))
     close()
-    return blocks
+    kept = _without_doubtful(blocks)
+    for block in kept:
+        _pass_points(*block)
+    return [(node, text) for node, text, _ in kept]
 
 
 def _pass_points(block: _Element, text: str, linked: int) -> None:
@@ -155,16 +197,11 @@ def main_text(html: str | None) -> str:
     def value(node: _Element) -> float:
         return node.score * (1 - node.linked / node.chars) if node.chars else 0.0
 
-    def above(node: _Element) -> Iterator[_Element]:
-        while node is not None:
-            yield node
-            node = node.parent
-
-    containers = {id(n): n for block, _ in blocks for n in above(block) if n.tag not in TEXT_BLOCKS}
+    containers = {id(n): n for block, _ in blocks for n in _above(block) if n.tag not in TEXT_BLOCKS}
     best = max(containers.values(), key=value)
     least = SIBLING_SHARE * value(best)
     kept = {id(n) for n in containers.values() if n is best or n.parent is best.parent and value(n) >= least}
-    return "\n".join(text for block, text in blocks if any(id(n) in kept for n in above(block)))
+    return "\n".join(text for block, text in blocks if any(id(n) in kept for n in _above(block)))
 
 
 def extract_text(pages: DataFrame, id_column: str = "page_id", url_column: str = "url", html_column: str = "html") -> DataFrame:

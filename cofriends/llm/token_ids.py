@@ -26,6 +26,8 @@ CACHED_WORDS = 1_200_000
 class TokenIds:
     """Encodes texts to unsigned 32-bit ids; a null text has none.
 
+    A special token that is written out in a text gets its own id, as the tokenizer gives it.
+
     ``drops_space`` says that the tokenizer ignores white space. ``separator`` is a
     character that is always a token of its own next to a space; words without it
     are encoded in one string, parted by it. ``cached_words`` bounds the cache: once
@@ -37,7 +39,8 @@ class TokenIds:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
+        special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values() if t.special]
+        self.markers = "|".join(map(re.escape, special))
         self.drops_space, self.cached_words = drops_space, cached_words
         self.separator = " 0 " if drops_space else "\r"
         self.separator_id = self.whole(self.separator)[0]
@@ -75,8 +78,9 @@ class TokenIds:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in order, and where each text's ids begin (one more entry than texts)."""
         texts = pc.fill_null(texts, "")
-        whole = {} if self.drops_space else {
-            i: self.whole(t) for i, t in enumerate(texts.to_pylist()) if _LONG_SPACE.search(t)
+        marked = pc.match_substring_regex(texts, self.markers).to_pylist() if self.markers else [False] * len(texts)
+        whole = {} if self.drops_space and not any(marked) else {
+            i: self.whole(t) for i, t in enumerate(texts.to_pylist()) if marked[i] or not self.drops_space and _LONG_SPACE.search(t)
         }
         if whole:
             texts = pc.if_else(pa.array([i in whole for i in range(len(texts))]), "", texts)
