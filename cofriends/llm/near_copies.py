@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cofriends.llm.shared import written
@@ -228,9 +228,10 @@ def pairs_between_groups(texts: DataFrame, groups: DataFrame, least_percent: int
     of other groups, so a list of one group costs nothing, however long it is.
     """
     rows = _rare_runs(texts, least_percent).join(groups, "doc_id").select("doc_id", "group", "size", F.posexplode("runs").alias("place", "run"))
-    by_run = Window.partitionBy("run")
-    mixed_lists = rows.withColumn("least", F.min("group").over(by_run)).withColumn("most", F.max("group").over(by_run)).where("least < most")
-    rows = written(mixed_lists.select("run", "doc_id", "group", F.col("size").alias("n"), (F.col("size") - F.col("place")).alias("rest")), "shared-runs")
+    rows = written(rows.select("run", "doc_id", "group", F.col("size").alias("n"), (F.col("size") - F.col("place")).alias("rest")), "rare-runs")
+    # Counted before they are moved, and joined back: a run that very many documents have is split like any skewed key.
+    mixed_lists = rows.groupBy("run").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least < most").select("run")
+    rows = written(rows.join(mixed_lists, "run"), "shared-runs")
     sizes = rows.groupBy("run", "group").agg(F.count("*").alias("members")).groupBy("run").agg(
         F.max_by("group", F.struct("members", "group")).alias("largest"), F.ceil(F.sum("members") / PART_ROWS).cast("int").alias("parts")
     )
