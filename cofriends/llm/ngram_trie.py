@@ -25,6 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cofriends.llm.shared import written
 from cofriends.llm.words import mixed, release_memory, slices, word_ids
 
 FREQUENT_WORDS = 1 << 18
@@ -194,6 +195,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_column: str = "doc_id", te
             yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], ["word", "n"])
 
     words = texts.where("not held_out").mapInArrow(counted, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    words = written(words, "word-counts")
     end = F.col("word") == int(np.uint64(END).view(np.int64))
     total = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.coalesce(F.sum(F.when(end, F.col("n"))), F.lit(0))).first()
     top = words.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toArrow()
