@@ -27,7 +27,6 @@ TEXTS = [
 def test_word_by_word_ids_equal_those_of_whole_texts(tokenizers, name, drops_space):
     path = os.path.join(tokenizers, name)
     whole = Tokenizer.from_file(path)
-    whole.encode_special_tokens = True
     ids, starts = TokenIds(path, drops_space).encode(pa.array(TEXTS, pa.string()))
     for i, text in enumerate(TEXTS):
         assert ids[starts[i] : starts[i + 1]].tolist() == whole.encode(text or "", add_special_tokens=False).ids
