@@ -1,10 +1,9 @@
 """Toxicity of documents by a weighted grammar over the words of a clause.
 
-The grammar is a composition of small finite-state transducers. One finds insults and
-threats, whole words or stems whose weights are learned from labelled documents. The
-others read the words around a find and change its weight: a person addressed raises it, a
-negation or reported speech before it lowers it. A clause scores by its weighted finds,
-and a document by its clauses; a logistic curve turns that into a probability.
+Insults, whole words or stems, get their weights from labelled documents. Transducers for
+insult, threat, target, negation and reported speech, composed into one
+(:mod:`cofriends.llm.clause_grammar`), decide which of them count in their clause and how much. A
+document's features are its clause scores; a logistic curve turns them into a probability.
 """
 
 from __future__ import annotations
@@ -13,6 +12,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -21,17 +21,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cofriends.llm.clause_grammar import THREAT, Transducer, best_reading, clause_transducer, kind_of
 from cofriends.llm.shared import written
 from cofriends.llm.words import release_memory
 
-#: Words of address, negation and reported speech in English, German, French and Spanish.
-TARGET = frozenset("you your yours yourself u he she they them du dich dir dein deine ihr euch tu te toi ton ta vous votre tú ti usted ustedes eres".split())
-NEGATION = frozenset("not no never isn't aren't wasn't don't doesn't nicht kein keine nie ne pas jamais nunca jamás".split())
-REPORTED = frozenset("said says say called calls wrote writes quote quoted alleged sagte sagt schrieb dit écrit disait dijo dice escribió".split())
-#: Verbs that make a threat when a person is addressed.
-THREAT = frozenset("kill hurt beat destroy shoot stab burn töten schlagen tuer frapper matar golpear".split())
-#: How each neighbour changes the weight of a find, and how many words before it count.
-TARGET_FACTOR, NEGATION_FACTOR, REPORTED_FACTOR, REACH = 1.25, 0.5, 0.6, 4
 THREAT_WEIGHT = 3.0
 STEM_LETTERS = (4, 5, 6)
 #: A term counts if it is in this many toxic documents and this much likelier there, two standard errors off.
@@ -59,19 +52,19 @@ def terms_of(word: str) -> Iterator[str]:
             yield word[:size] + "*"
 
 
+@cache
+def _clause_transducer() -> Transducer:
+    return clause_transducer()
+
+
 def clause_score(words: list[str], terms: dict[str, float]) -> float:
-    """The weighted finds of one clause."""
-    total, addressed = 0.0, not TARGET.isdisjoint(words)
-    for i, word in enumerate(words):
-        weight = max((terms.get(t, 0.0) for t in terms_of(word)), default=0.0)
-        if not weight and word in THREAT and addressed:
-            weight = THREAT_WEIGHT / TARGET_FACTOR
-        if weight:
-            before = words[max(0, i - REACH) : i]
-            weight *= TARGET_FACTOR if addressed else 1.0
-            weight *= 1.0 if NEGATION.isdisjoint(before) else NEGATION_FACTOR
-            total += weight * (1.0 if REPORTED.isdisjoint(before) else REPORTED_FACTOR)
-    return total
+    """The weight of the insults and threats that the grammar finds in one clause."""
+    clause = []
+    for word in words:
+        weight = max(terms.get(t, 0.0) for t in terms_of(word))
+        kind = "insult" if weight else kind_of(word)
+        clause.append((kind, THREAT_WEIGHT if kind == "threat" else weight))
+    return best_reading(_clause_transducer(), clause)
 
 
 class Grammar:
