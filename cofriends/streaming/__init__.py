@@ -1,6 +1,7 @@
 """Incremental maintenance: a foldable common-friends store and streaming jobs."""
 
 from cofriends.streaming.store import (
+    copy_merged,
     create_store,
     find_listers,
     fold_edges,
@@ -16,9 +17,11 @@ from cofriends.streaming.streams import (
     start_friend_index_stream,
     start_malformed_lines_stream,
     start_request_answers_stream,
+    start_request_sessions_stream,
 )
 
 __all__ = [
+    "copy_merged",
     "create_store",
     "find_listers",
     "fold_edges",
@@ -32,4 +35,5 @@ __all__ = [
     "start_friend_index_stream",
     "start_malformed_lines_stream",
     "start_request_answers_stream",
+    "start_request_sessions_stream",
 ]

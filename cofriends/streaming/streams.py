@@ -16,10 +16,11 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from cofriends.operators import DEFAULT_BLOCK_SIZE, distinct_edges
-from cofriends.operators.requests import answer_requests
+from cofriends.operators.requests import answer_requests, request_sessions
 from cofriends.sources import malformed_friend_lines, parse_friend_lines
 from cofriends.streaming import store
 
+MERGE_BEFORE_SHUFFLE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
 FRIEND_LINES_SCHEMA = StructType(
     [
         StructField("file_name", StringType()),
@@ -162,3 +163,31 @@ def start_request_answers_stream(
     answered = answer_requests(requests, sets)
     writer = answered.writeStream.format("parquet").option("path", output_dir).outputMode("append")
     return _start(writer, checkpoint_dir, available_now, interval)
+
+
+def start_request_sessions_stream(
+    spark: SparkSession,
+    requests_dir: str,
+    output_dir: str,
+    checkpoint_dir: str,
+    gap: str = "30 minutes",
+    latest: str = "7 days",
+    available_now: bool = True,
+    interval: str = "1 minute",
+) -> StreamingQuery:
+    """Group each client's lookups into sessions as they arrive.
+
+    A session is written once, to a Parquet folder, when no request can join it any more:
+    requests may come up to ``latest`` after newer ones, and later ones are left out. So the
+    state holds the sessions of about that time, however long the stream runs. The sessions that are
+    still open when the query stops are kept in its checkpoint.
+    """
+    requests = read_landing(spark, requests_dir, PAIR_REQUESTS_SCHEMA).withWatermark("requested_at", latest)
+    writer = request_sessions(requests, gap).writeStream.format("parquet").option("path", output_dir).outputMode("append")
+    # Requests of a busy client are merged into sessions before the shuffle. The query copies its settings when it starts.
+    before = spark.conf.get(MERGE_BEFORE_SHUFFLE)
+    spark.conf.set(MERGE_BEFORE_SHUFFLE, "true")
+    try:
+        return _start(writer, checkpoint_dir, available_now, interval)
+    finally:
+        spark.conf.set(MERGE_BEFORE_SHUFFLE, before)

@@ -6,20 +6,26 @@ import datetime
 import re
 from itertools import combinations
 
+import pytest
 from builders import LINES_SCHEMA, pair_map
 
 from cofriends.plans import jobs
 from cofriends.streaming import (
+    copy_merged,
     create_store,
     find_listers,
     fold_lines,
+    read_edges,
     read_index,
     read_quarantine,
     read_result,
     start_common_friends_stream,
     start_friend_index_stream,
     start_malformed_lines_stream,
+    start_request_sessions_stream,
 )
+from cofriends.streaming.store import _that_may_touch
+from cofriends.streaming.streams import PAIR_REQUESTS_SCHEMA
 
 DAY = datetime.datetime(2026, 11, 1)
 
@@ -149,3 +155,50 @@ def test_stream_over_a_store_fed_by_hand_keeps_earlier_batches(spark, tmp_path):
         start_common_friends_stream(spark, landing, store, str(tmp_path / lost)).awaitTermination()
         assert pair_map(read_result(spark, store)) == {("1", "2"): ["9"], ("1", "3"): ["9"], ("2", "3"): ["9"]}
         assert read_result(spark, store).count() == 3
+
+
+def test_a_merged_copy_gives_the_same_answers_and_takes_more_batches(spark, tmp_path):
+    store, merged, whole = (str(tmp_path / name) for name in ("store", "merged", "whole"))
+    create_store(spark, store)
+    create_store(spark, whole)
+    batches = [FIRST, SECOND, [f"{i}, 7 f{i % 3}" for i in range(10, 30)], ["30, 7 9", "", "1, f1"]]
+    for i, lines in enumerate(batches):
+        fold_lines(batch(spark, f"{i}.txt", lines), whole, batch=i)
+        if i < 3:
+            fold_lines(batch(spark, f"{i}.txt", lines), store, batch=i)
+    copy_merged(spark, store, merged, unfinished=["2"], buckets=3)
+    assert pair_map(read_result(spark, merged)) == pair_map(read_result(spark, store))
+    assert {r[0] for r in read_edges(spark, merged).select("batch").distinct().collect()} == {"merged", "2"}
+    for i in (1, 2, 3):
+        fold_lines(batch(spark, f"{i}.txt", batches[i]), merged, batch=i)
+    assert pair_map(read_result(spark, merged)) == pair_map(read_result(spark, whole))
+    assert sorted(read_index(spark, merged).collect()) == sorted(read_index(spark, whole).collect())
+    with pytest.raises(ValueError, match="unfinished"):
+        copy_merged(spark, store, str(tmp_path / "other"), label="2", unfinished=["2"])
+
+
+def test_a_batch_shuffles_only_stored_edges_of_its_friends(spark, tmp_path):
+    store = str(tmp_path / "store")
+    create_store(spark, store)
+    fold_lines(batch(spark, "a.txt", [f"{i}, f{i}" for i in range(500)]), store, batch=0)
+    edges = spark.createDataFrame([("p", "f3"), ("p", "new")], "person string, friend string")
+    assert _that_may_touch(read_edges(spark, store), edges).select("friend").collect() == [("f3",)]
+
+
+def test_sessions_close_once_later_requests_have_come(spark, tmp_path):
+    def asked(minute, late=0, client="web"):
+        return (minute, "a", "b", DAY + datetime.timedelta(minutes=minute), DAY + datetime.timedelta(minutes=minute + late), client)
+
+    landing, out, progress = (str(tmp_path / name) for name in ("landing", "out", "progress"))
+    day = 24 * 60
+    waves = [
+        [asked(0), asked(20), asked(70), asked(5, client=None)],
+        [asked(45, late=300), asked(10, client="ios"), (None, None, None, None, None, "web")],
+        [asked(9 * day)],
+    ]
+    for wave in waves:
+        spark.createDataFrame(wave, PAIR_REQUESTS_SCHEMA).write.mode("append").parquet(landing)
+        start_request_sessions_stream(spark, landing, out, progress).awaitTermination()
+    rows = spark.read.parquet(out).collect()
+    got = {(r["client"], (r["started_at"] - DAY).seconds // 60, (r["last_asked_at"] - DAY).seconds // 60, r["n_requests"], r["n_late"]) for r in rows}
+    assert len(rows) == 3 and got == {("web", 0, 70, 4, 1), (None, 5, 5, 1, 0), ("ios", 10, 10, 1, 0)}
