@@ -13,7 +13,6 @@ from cofriends.operators.graph import (
     person_out_degrees,
     reciprocal_pairs,
     self_listed_people,
-    sort_index_members,
 )
 from cofriends.operators.pairs import (
     approx_pair_count,
@@ -57,7 +56,6 @@ __all__ = [
     "person_out_degrees",
     "reciprocal_pairs",
     "self_listed_people",
-    "sort_index_members",
     "wedge_total",
     "wedges",
 ]

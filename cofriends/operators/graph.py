@@ -48,11 +48,6 @@ def friend_sets(adjacency: DataFrame) -> DataFrame:
     )
 
 
-def sort_index_members(index: DataFrame) -> DataFrame:
-    """Sort each member list as strings, so that a pair has one spelling."""
-    return index.withColumn("people", F.sort_array("people"))
-
-
 def build_index(adjacency: DataFrame) -> DataFrame:
     """Inverted index ``friend, people, n_people``: who lists each id.
 
