@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cofriends import operators as ops
-from cofriends.operators import circles, communities, influence, network
+from cofriends.operators import circles, communities, crowds, influence, network
 from cofriends.plans.common import page_edges, pages_adjacency
 
 WELCOME_ACCOUNT = "1"
@@ -97,3 +97,8 @@ def influence_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reach_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """About how many others everyone reaches in two and in three steps."""
     return influence.reach_sizes(pages_adjacency(spark, tables_dir))
+
+
+def frequent_friend_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The largest sets of ids that at least five people list together."""
+    return crowds.frequent_friend_sets(page_edges(spark, tables_dir), min_people=5)

@@ -10,7 +10,7 @@ from itertools import combinations
 import pytest
 from builders import make_lines
 
-from cofriends.operators import communities, influence, network
+from cofriends.operators import communities, crowds, influence, network
 from cofriends.operators.requests import friends_as_of_request
 from cofriends.plans.jobs import common_friends_job, repair_ids_job
 from cofriends.sources import read_friend_files
@@ -113,6 +113,31 @@ def test_communities_of_nobody(spark):
     assert communities.friend_communities(edges_of(spark, {"a": {"a"}})).count() == 0
 
 
+def sets_by_intersection(graph, min_people):
+    """Every set that some people have in common, grown list by list; those within a larger frequent one go."""
+    shared = set()
+    for listed in map(frozenset, graph.values()):
+        shared |= {listed} | {s & listed for s in shared}
+    frequent = {s: n for s in shared if len(s) > 1 and (n := sum(s <= set(fs) for fs in graph.values())) >= min_people}
+    return {(tuple(sorted(s)), n) for s, n in frequent.items() if not any(s < other for other in frequent)}
+
+
+@pytest.mark.parametrize("min_people", [1, 4])
+def test_sets_listed_together_match_all_intersections(spark, min_people):
+    rng = random.Random(3)
+    graph = {f"p{i}": {str(rng.randrange(14)) for _ in range(rng.choice((0, 3, 6, 9)))} for i in range(40)}
+    # A large set, whose parts alone would be a billion sets, and an id that everyone lists.
+    for i in range(6):
+        graph[f"p{i}"] |= {f"big{j}" for j in range(30)}
+    graph = {p: fs | {"all"} for p, fs in graph.items()}
+    rows = crowds.frequent_friend_sets(edges_of(spark, graph), min_people).collect()
+    assert sorted((tuple(r["friends"]), r["n_people"]) for r in rows) == sorted(sets_by_intersection(graph, min_people))
+
+
+def test_nobody_lists_anything_together(spark):
+    assert crowds.frequent_friend_sets(edges_of(spark, {"a": {"a", "b"}, "b": {"c"}}), 2).count() == 0
+
+
 def test_friends_are_split_at_the_time_of_the_request(spark):
     day = functools.partial(datetime.datetime, 2026, 9)
     pages = [("x", ["a", "b"], day(1)), ("x", ["c", "a"], day(5)), ("y", ["a", "c"], day(2)), ("y", ["b"], day(9)), ("z", [], day(1))]
