@@ -7,6 +7,10 @@ as templates and are joined by their literal words. Matches of one item at one o
 alignment. There, each number or name of the item must stand for one and the same value
 in the document, as it does when a question was given new parameters. A long enough run of
 unchanged words counts whatever the rest of the alignment holds.
+
+Phrases such as "which of the following is" stand in very many documents and items. An item's most
+common windows, as long as they hold too few words to count on their own, therefore pair it with no
+document. They are looked up only at alignments that its other windows have found.
 """
 
 from __future__ import annotations
@@ -19,6 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cofriends.llm.shared import written
 from cofriends.llm.words import slices, window_hashes, word_ids, word_lists
 
 WINDOW_WORDS = 5
@@ -41,6 +46,13 @@ _LONGEST_RUN = f"""aggregate(array_sort(unchanged), named_struct('begin', -9L, '
     (s, p) -> named_struct('begin', if(p <= s.last + {WINDOW_WORDS}, s.begin, p), 'last', p,
         'most', greatest(s.most, p + {WINDOW_WORDS} - if(p <= s.last + {WINDOW_WORDS}, s.begin, p))),
     s -> cast(s.most as int))"""
+#: Of an item's windows, most common first, those that together cover fewer words than a match needs.
+_COMMON = f"""aggregate(sort_array(collect_set(struct(n, item_place, window)), false),
+    named_struct('words', cast(array() as array<bigint>), 'common', cast(array() as array<struct<item_place:bigint,window:bigint>>)),
+    (s, w) -> if(size(array_union(s.words, sequence(w.item_place, w.item_place + {WINDOW_WORDS - 1}))) < first(needed),
+        named_struct('words', array_union(s.words, sequence(w.item_place, w.item_place + {WINDOW_WORDS - 1})),
+            'common', array_append(s.common, named_struct('item_place', w.item_place, 'window', w.window))), s),
+    s -> s.common)"""
 
 
 def template(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -108,6 +120,20 @@ def _windows(part: pa.RecordBatch, key: str, wanted: np.ndarray | None = None) -
     return pa.RecordBatch.from_arrays([*columns, pa.ListArray.from_arrays(offsets, pa.array(values))], [key, "place", "window", "slots"])
 
 
+def split_item_windows(items: DataFrame, found: DataFrame, needed: DataFrame) -> DataFrame:
+    """``items`` with ``common``: whether a window is among those that may not pair the item with a document.
+
+    ``items`` has ``item_id, item_place, window``, ``found`` the ``window`` of every place in the documents, and
+    ``needed`` the words that a match of each ``item_id`` must have. The common windows of an item cover
+    fewer words than that, so every match also has one of the others.
+    """
+    counts = found.groupBy("window").agg(F.count(F.lit(1)).alias("n"))
+    counted = items.select("item_id", "item_place", "window").join(counts, "window").join(needed.select("item_id", "needed"), "item_id")
+    common = counted.groupBy("item_id").agg(F.expr(_COMMON).alias("windows"))
+    listed = F.coalesce(F.expr("array_contains(windows, named_struct('item_place', item_place, 'window', window))"), F.lit(False))
+    return items.join(common, "item_id").withColumn("common", listed).drop("windows")
+
+
 def benchmark_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -133,7 +159,7 @@ def benchmark_leaks(
 
     texts = docs.select(F.col(doc_column).alias("doc_id"), F.col(text_column).alias("text")).where("doc_id is not null")
     items = benchmark.select(F.col(item_column).alias("item_id"), F.col(text_column).alias("text")).where("item_id is not null")
-    known = items.mapInArrow(item_windows, "item_id long, place long, window long, slots array<long>").distinct()
+    known = written(items.mapInArrow(item_windows, "item_id long, place long, window long, slots array<long>").distinct(), "benchmark-windows")
     place = F.col("window").bitwiseAND(FILTER_BITS - 1)
     bits = known.groupBy(F.shiftright(place, 3).alias("byte")).agg(F.bit_or(F.expr(f"shiftleft(1, cast((window & {FILTER_BITS - 1}) % 8 as int))")))
     bitmap = np.zeros(FILTER_BITS // 8, np.uint8)
@@ -145,9 +171,16 @@ def benchmark_leaks(
         for part in slices(batches, "text"):
             yield _windows(part, "doc_id", shared.value)
 
-    found = texts.mapInArrow(document_windows, "doc_id long, place long, window long, slots array<long>")
+    found = written(texts.mapInArrow(document_windows, "doc_id long, place long, window long, slots array<long>"), "document-windows")
+    sizes = items.groupBy("item_id").agg(F.max(F.size(F.expr(r"filter(split(text, '[ \t\n\r\f\u000B]+'), w -> w != '')"))).alias("item_words"))
+    sizes = sizes.withColumn("needed", F.least(F.lit(LEAST_WORDS), F.ceil(F.col("item_words") * LEAST_SHARE)))
     item = known.select("item_id", F.col("place").alias("item_place"), "window", F.col("slots").alias("item_slots"))
-    pairs = found.join(item, "window").withColumn("shift", F.col("place") - F.col("item_place"))
+    item = written(split_item_windows(item, found, sizes), "item-windows")
+    columns = ["doc_id", "item_id", "shift", "item_place", "item_slots", "slots"]
+    paired = found.join(item.where("not common"), "window").withColumn("shift", F.col("place") - F.col("item_place")).select(columns)
+    rest = paired.select("doc_id", "item_id", "shift").distinct().join(item.where("common"), "item_id")
+    rest = rest.withColumn("place", F.col("item_place") + F.col("shift")).join(found, ["doc_id", "place", "window"]).select(columns)
+    pairs = paired.union(rest)
     alignment = ["doc_id", "item_id", "shift"]
     matched = pairs.groupBy(alignment).agg(
         F.collect_set("item_place").alias("places"),
@@ -157,14 +190,12 @@ def benchmark_leaks(
     filled = F.filter("values", lambda v: v["item_slots"] != 0)
     one_value = F.size(filled) == F.size(F.array_distinct(F.transform(filled, lambda v: v["item_slots"])))
     words = F.size(F.array_distinct(F.flatten(F.transform("places", lambda p: F.sequence(p, p + WINDOW_WORDS - 1)))))
-    sizes = items.groupBy("item_id").agg(F.max(F.size(F.expr(r"filter(split(text, '[ \t\n\r\f\u000B]+'), w -> w != '')"))).alias("item_words"))
     changed = F.size(F.filter(filled, lambda v: v["item_slots"] != v["slots"]))
     judged = matched.select(
         *alignment,
         F.when(one_value, words).otherwise(F.expr(_LONGEST_RUN)).alias("matched_words"),
         F.when(one_value, changed).otherwise(0).alias("changed"),
     )
-    enough = F.col("matched_words") >= F.least(F.lit(LEAST_WORDS), F.ceil(F.col("item_words") * LEAST_SHARE))
-    judged = judged.join(sizes, "item_id").where(enough)
+    judged = judged.join(sizes, "item_id").where("matched_words >= needed")
     best = F.max_by(F.struct("matched_words", "item_words", "changed"), F.struct("matched_words", -F.col("changed"))).alias("best")
     return judged.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.*")

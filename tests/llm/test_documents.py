@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import random
 import re
+import zlib
 
 import numpy as np
 import pytest
 
 from cofriends.llm import ngram_trie
-from cofriends.llm.decontaminate import benchmark_leaks
+from cofriends.llm.decontaminate import benchmark_leaks, split_item_windows
 from cofriends.llm.near_copies import near_copy_groups
 from cofriends.llm.ngram_trie import score_texts
 from cofriends.llm.repeats import remove_repeats
@@ -200,3 +201,25 @@ def test_ends_of_texts_are_known_however_rare(make_docs, monkeypatch):
     got = {r["doc_id"]: r for r in score_texts(make_docs(rows), F.col("doc_id") == 2).collect()}
     assert (got[1]["n_known"], got[2]["n_known"]) == (9, 1)
     assert got[2]["base_score"] == pytest.approx(np.log10(1.5 / (9 + 0.5 * 5)))
+
+
+def test_common_phrases_pair_no_document_with_an_item(spark, make_docs):
+    phrase = "which of the following is most likely"
+    rows = [(i, " ".join([*invented(i, 12), phrase, *invented(900 + i, 12)])) for i in range(60)]
+    texts = [" ".join([phrase, *invented(2000 + i, 9)]) for i in range(20)] + [phrase]
+    found = spark.createDataFrame([(w,) for _, text in rows for w in windows_of(text)], "window long")
+    placed = [(i, place, w) for i, text in enumerate(texts) for place, w in enumerate(windows_of(text))]
+    items = spark.createDataFrame(placed, "item_id long, item_place long, window long")
+    needed = spark.createDataFrame([(i, min(13, -(-len(text.split()) * 4 // 5))) for i, text in enumerate(texts)], "item_id long, needed long")
+    able = split_item_windows(items, found, needed).where("not common").join(found, "window").collect()
+    # Only the item that is nothing but the phrase needs its windows to find a document.
+    assert {r["item_id"] for r in able} == {20}
+
+    docs = [*rows, (100, f"so {texts[4]} then"), (101, texts[7][len("which of ") :])]
+    leaks = benchmark_leaks(make_docs(docs), spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in leaks} == {(100, 4), (101, 7)} | {(i, 20) for i in [*range(60), 100]}
+
+
+def windows_of(text, width=5):
+    words = text.split()
+    return [zlib.crc32(" ".join(words[i : i + width]).encode()) for i in range(len(words) - width + 1)]
