@@ -7,6 +7,7 @@ from itertools import combinations
 import pytest
 
 from cofriends.operators import rosters as ros
+from cofriends.plans import group_queries
 
 LONG, ROSTERS = 3000, 40
 LISTS = {"hub": {str(i) for i in range(LONG)}} | {f"p{i}": {str(i), str(i + 1), "else"} for i in range(ROSTERS + 1)}
@@ -39,3 +40,13 @@ def test_common_friends_of_rosters(tables):
     found = ros.roster_common_friends(members, edges).collect()
     assert {(r["roster_id"], r["person_a"], r["person_b"]): r["common_friends"] for r in found} == SHARED
     assert small(rows)
+
+
+def test_common_friends_of_rosters_by_name(tables, tmp_path, spark):
+    members, edges, rows = tables
+    members.selectExpr("concat('group ', roster_id) as roster_name", "roster_id", "person").write.parquet(f"{tmp_path}/rosters.parquet")
+    lines = [("f", i, f"{p}, {' '.join(friends)}") for i, (p, friends) in enumerate(LISTS.items())]
+    spark.createDataFrame(lines, "file_name string, line_no long, value string").write.parquet(f"{tmp_path}/friend_lines.parquet")
+    found = group_queries.roster_common_friends_by_name(spark, str(tmp_path)).collect()
+    assert {(r["roster_id"], r["person_a"], r["person_b"]): r["common_friends"] for r in found} == SHARED
+    assert {r["roster_name"] for r in found} == {f"group {i}" for i in MEMBERS} and small(rows)
