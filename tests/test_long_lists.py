@@ -50,3 +50,11 @@ def test_common_friends_of_rosters_by_name(tables, tmp_path, spark):
     found = group_queries.roster_common_friends_by_name(spark, str(tmp_path)).collect()
     assert {(r["roster_id"], r["person_a"], r["person_b"]): r["common_friends"] for r in found} == SHARED
     assert {r["roster_name"] for r in found} == {f"group {i}" for i in MEMBERS} and small(rows)
+
+
+def test_coverage_of_rosters(tables):
+    members, edges, rows = tables
+    shared = ros.roster_common_friends(members, edges)
+    found = ros.roster_coverage(members, members, edges.select("person").distinct(), shared).collect()
+    assert {tuple(r) for r in found} == {(i, 4, 3, 6, sum(key[0] == i for key in SHARED)) for i in MEMBERS}
+    assert small(rows)
