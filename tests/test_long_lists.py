@@ -58,3 +58,10 @@ def test_coverage_of_rosters(tables):
     found = ros.roster_coverage(members, members, edges.select("person").distinct(), shared).collect()
     assert {tuple(r) for r in found} == {(i, 4, 3, 6, sum(key[0] == i for key in SHARED)) for i in MEMBERS}
     assert small(rows)
+
+
+def test_intersections_of_roster_pairs(tables):
+    members, edges, rows = tables
+    found = ros.roster_pair_intersections(members, edges, edges.select("person").distinct()).collect()
+    assert {(r["roster_id"], r["person_a"], r["person_b"]): r["common_friends"] for r in found if r["n_common"]} == SHARED
+    assert len(found) == 3 * ROSTERS and small(rows)
