@@ -65,3 +65,16 @@ def test_intersections_of_roster_pairs(tables):
     found = ros.roster_pair_intersections(members, edges, edges.select("person").distinct()).collect()
     assert {(r["roster_id"], r["person_a"], r["person_b"]): r["common_friends"] for r in found if r["n_common"]} == SHARED
     assert len(found) == 3 * ROSTERS and small(rows)
+
+
+def test_invitations_to_rosters(tables):
+    members, edges, rows = tables
+    found = ros.roster_invitations(members, edges).collect()
+    expected = {}
+    for i, people in MEMBERS.items():
+        listed = [f for p in people & LISTS.keys() for f in LISTS[p]]
+        counts = {f: listed.count(f) for p in people & LISTS.keys() - {"hub"} for f in LISTS[p]}
+        best = sorted((-n, f) for f, n in counts.items() if n > 1)
+        expected |= {(i, rank): (f, -n) for rank, (n, f) in enumerate(best, 1)}
+    assert {(r["roster_id"], r["rank"]): (r["candidate"], r["n_members"]) for r in found} == expected
+    assert small(rows)
