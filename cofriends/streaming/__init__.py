@@ -6,13 +6,14 @@ from cofriends.streaming.store import (
     find_listers,
     fold_edges,
     fold_lines,
+    read_answers,
     read_edges,
     read_index,
     read_quarantine,
     read_result,
 )
 from cofriends.streaming.streams import (
-    materialize_sets,
+    materialize_edges,
     start_common_friends_stream,
     start_friend_index_stream,
     start_malformed_lines_stream,
@@ -26,7 +27,8 @@ __all__ = [
     "find_listers",
     "fold_edges",
     "fold_lines",
-    "materialize_sets",
+    "materialize_edges",
+    "read_answers",
     "read_edges",
     "read_index",
     "read_quarantine",

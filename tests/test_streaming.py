@@ -9,12 +9,15 @@ from itertools import combinations
 import pytest
 from builders import LINES_SCHEMA, pair_map
 
+from cofriends.operators.requests import answer_requests
 from cofriends.plans import jobs
 from cofriends.streaming import (
     copy_merged,
     create_store,
     find_listers,
     fold_lines,
+    materialize_edges,
+    read_answers,
     read_edges,
     read_index,
     read_quarantine,
@@ -22,9 +25,10 @@ from cofriends.streaming import (
     start_common_friends_stream,
     start_friend_index_stream,
     start_malformed_lines_stream,
+    start_request_answers_stream,
     start_request_sessions_stream,
 )
-from cofriends.streaming.store import _that_may_touch
+from cofriends.streaming.store import _that_may_touch, save_answers
 from cofriends.streaming.streams import PAIR_REQUESTS_SCHEMA
 
 DAY = datetime.datetime(2026, 11, 1)
@@ -202,3 +206,17 @@ def test_sessions_close_once_later_requests_have_come(spark, tmp_path):
     rows = spark.read.parquet(out).collect()
     got = {(r["client"], (r["started_at"] - DAY).seconds // 60, (r["last_asked_at"] - DAY).seconds // 60, r["n_requests"], r["n_late"]) for r in rows}
     assert len(rows) == 3 and got == {("web", 0, 70, 4, 1), (None, 5, 5, 1, 0), ("ios", 10, 10, 1, 0)}
+
+
+def test_lookups_are_answered_once_across_restarts(spark, tmp_path):
+    landing, out, progress = (str(tmp_path / name) for name in ("landing", "answers", "progress"))
+    edges = materialize_edges(spark.createDataFrame([("a", "1"), ("a", "2"), ("b", "2"), ("b", "3")], "person string, friend string"), str(tmp_path / "edges"))
+    waves = [[(1, "a", "b"), (2, "b", "a"), (3, "a", None)], [(4, "a", "a"), (5, "a", "x")], []]
+    for wave in waves:
+        spark.createDataFrame([(*r, DAY, DAY, None) for r in wave], PAIR_REQUESTS_SCHEMA).write.mode("append").parquet(landing)
+        start_request_answers_stream(spark, landing, edges, out, progress).awaitTermination()
+    answers = {r["request_id"]: r["common_friends"] for r in read_answers(spark, out).collect()}
+    assert answers == {1: ["2"], 2: ["2"], 3: None, 4: ["1", "2"], 5: []}
+    label = spark.read.parquet(out).where("request_id = 4").first()["batch"]
+    save_answers(answer_requests(spark.createDataFrame([(4, "a", "a"), (5, "a", "x")], "request_id long, person_x string, person_y string"), edges), out, label)
+    assert read_answers(spark, out).count() == 5
