@@ -7,6 +7,7 @@ from itertools import combinations
 import pytest
 
 from cofriends.operators import rosters as ros
+from cofriends.operators.requests import _lookups, answer_requests
 from cofriends.plans import group_queries
 
 LONG, ROSTERS = 3000, 40
@@ -78,3 +79,15 @@ def test_invitations_to_rosters(tables):
         expected |= {(i, rank): (f, -n) for rank, (n, f) in enumerate(best, 1)}
     assert {(r["roster_id"], r["rank"]): (r["candidate"], r["n_members"]) for r in found} == expected
     assert small(rows)
+
+
+def test_a_lookup_goes_through_the_shorter_list_only(spark):
+    edges = spark.createDataFrame([(p, f) for p, friends in LISTS.items() for f in friends], "person string, friend string")
+    asked = [(i, "hub", f"p{i}") if i % 2 else (i, f"p{i}", "hub") for i in range(ROSTERS)]
+    asked += [(100, "p1", "p1"), (101, "p1", None), (102, None, "p1"), (103, "unknown", "p1"), (104, "p1", "p2"), (105, "p2", "p1")]
+    requests = spark.createDataFrame(asked, "request_id long, person_x string, person_y string")
+    found = {r["request_id"]: (r["common_friends"], r["n_common"]) for r in answer_requests(requests, edges).collect()}
+    expected = {i: None if y is None else sorted(LISTS.get(x, set()) & LISTS.get(y, set())) for i, x, y in asked}
+    assert found == {i: (friends, None if friends is None else len(friends)) for i, friends in expected.items()}
+    lookups = _lookups(requests.where("person_x is not null and person_y is not null"), edges)
+    assert lookups.where("person = 'hub'").isEmpty() and lookups.count() == ROSTERS + 2
