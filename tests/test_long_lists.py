@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import re
 from itertools import combinations
 
 import pytest
 
+from cofriends.operators import pairs
 from cofriends.operators import rosters as ros
 from cofriends.operators.requests import _lookups, answer_requests
 from cofriends.plans import group_queries
@@ -91,3 +93,17 @@ def test_a_lookup_goes_through_the_shorter_list_only(spark):
     assert found == {i: (friends, None if friends is None else len(friends)) for i, friends in expected.items()}
     lookups = _lookups(requests.where("person_x is not null and person_y is not null"), edges)
     assert lookups.where("person = 'hub'").isEmpty() and lookups.count() == ROSTERS + 2
+
+
+def test_recommendations_do_not_depend_on_how_lists_are_split(spark, monkeypatch):
+    monkeypatch.setattr(pairs, "LONG_LIST", 4)
+    lists = {f"p{i}": {f"p{(i * k) % 31}" for k in range(1, 2 + i % 9)} | {"all"} for i in range(30)}
+    edges = spark.createDataFrame([(p, f) for p, friends in lists.items() for f in friends], "person string, friend string")
+    expected = set()
+    for p, friends in lists.items():
+        best = sorted((-len(friends & lists[c]), c) for c in lists.keys() - friends - {p})[:3]
+        expected |= {(p, rank, c, -n) for rank, (n, c) in enumerate(best, 1)}
+    found = pairs.friend_recommendations(edges, top=3, block_size=7)
+    assert sorted(tuple(r) for r in found.collect()) == sorted(expected)
+    # Listers are moved by person, not one row for each pair of people.
+    assert not re.search(r"hashpartitioning\(person#\d+, candidate#", found._jdf.queryExecution().executedPlan().toString())
