@@ -11,6 +11,7 @@ import pytest
 from builders import make_lines
 
 from cofriends.operators import communities, crowds, influence, network
+from cofriends.operators.graph import lists_in_parts
 from cofriends.operators.requests import friends_as_of_request
 from cofriends.plans.jobs import common_friends_job, repair_ids_job
 from cofriends.sources import read_friend_files
@@ -158,3 +159,12 @@ def test_repaired_lists_are_written_for_the_next_job(spark, tmp_path):
     assert common_friends_job(written).count() == 0
     again = repair_ids_job(written.select("value"))
     assert {(r[0], tuple(r[1])) for r in again.collect()} == {e[:2] for e in expected}
+
+
+def test_long_lists_are_kept_in_a_few_arrays(spark):
+    listed = [("hub", str(i)) for i in range(100)] + [("few", "a"), ("few", "b"), ("one", "a")]
+    rows = lists_in_parts(spark.createDataFrame(listed, "person string, friend string"), "person", "friend", "friend", longest=20).collect()
+    assert sorted((r["person"], r["n"]) for r in rows if r["person"] != "hub") == [("few", 2), ("one", 1)]
+    hub = [r for r in rows if r["person"] == "hub"]
+    assert 2 <= len(hub) <= 5 and {r["n"] for r in hub} == {100}
+    assert sorted((r["person"], f) for r in rows for f in r["items"]) == sorted(listed)
