@@ -168,3 +168,10 @@ def test_long_lists_are_kept_in_a_few_arrays(spark):
     hub = [r for r in rows if r["person"] == "hub"]
     assert 2 <= len(hub) <= 5 and {r["n"] for r in hub} == {100}
     assert sorted((r["person"], f) for r in rows for f in r["items"]) == sorted(listed)
+
+
+def test_links_of_a_node_are_moved_in_two_arrays(spark):
+    listed = [(str(a), b, 1.0) for a in range(40) for b in ("x", "y")]
+    rows = communities._linked(spark.createDataFrame(listed, "a string, b string, weight double")).collect()
+    assert sorted((r["b"], r["turn"]) for r in rows) == [("x", 0), ("x", 1), ("y", 0), ("y", 1)]
+    assert sorted((i["a"], r["b"], i["weight"]) for r in rows for i in r["items"]) == sorted(listed)
