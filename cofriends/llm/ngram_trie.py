@@ -49,13 +49,16 @@ class EliasFano:
         self.size, top = len(values), int(values[-1]) + 1 if len(values) else 1
         self.low_bits = max(8, int(math.log2(max(1, top / max(1, self.size)))))
         low = (values & np.uint64((1 << self.low_bits) - 1)).astype(np.min_scalar_type((1 << self.low_bits) - 1))
-        high = (values >> np.uint64(self.low_bits)).astype(np.int64)
+        high = (values >> np.uint64(self.low_bits)).view(np.int64)
         self.buckets = int(high[-1]) + 1 if self.size else 0
         unary = np.zeros(self.size + self.buckets, bool)
-        unary[high + np.arange(self.size)] = True
+        high += np.arange(self.size)
+        unary[high] = True
+        del high
         packed = np.packbits(unary)
         self.map = mmap.mmap(-1, max(1, low.nbytes + packed.nbytes))
-        self.map.write(low.tobytes() + packed.tobytes())
+        self.map.write(low)
+        self.map.write(packed)
         self.low = np.frombuffer(self.map, low.dtype, self.size)
         self.high = np.frombuffer(self.map, np.uint8, packed.nbytes, low.nbytes)
 
@@ -105,14 +108,21 @@ class Shard:
         names, counts = np.unique(words, return_counts=True)
         self.frequent, self.words, self.counts = frequent, EliasFano(names), counts.astype(np.float64)
         self.names = np.unique(contexts)
-        pairs, self.pair_counts = np.unique(self._pairs(np.searchsorted(names, words), contexts), return_counts=True)
+        pairs = self._pairs(np.searchsorted(names, words), contexts)
+        del words, contexts
+        pairs.sort()
+        last = np.flatnonzero(np.append(pairs[1:] != pairs[:-1], len(pairs) > 0))
+        pairs, self.pair_counts = pairs[last], np.diff(last, prepend=-1)
+        del last
         self.pairs = EliasFano(pairs)
         del pairs
         self.quantised = np.rint(np.log2(self.pair_counts) * _STEPS).astype(np.uint16)
 
     def _pairs(self, node: np.ndarray, contexts: np.ndarray) -> np.ndarray:
         """Contexts relative to their word, laid end to end."""
-        return node.astype(np.uint64) << np.uint64(32) | np.searchsorted(self.names, contexts).astype(np.uint64)
+        pairs = node.view(np.uint64) << np.uint64(32)
+        pairs |= np.searchsorted(self.names, contexts).view(np.uint64)
+        return pairs
 
     def score(self, words: np.ndarray, contexts: np.ndarray, divisor: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each position: log10 by the word's frequency alone, its share of the text's log10 probability, and whether the word is known.
@@ -178,6 +188,16 @@ def _decoded(data: bytes, rare: np.ndarray, frequent: Frequent) -> np.ndarray:
     return ids
 
 
+def _dealt_rows(table: pa.Table) -> list[dict]:
+    """The rows that were dealt to a shard. Their words stay in the table's own memory; only the short columns are copied."""
+    long = ["rare", "words", "contexts"]
+    rows = table.drop_columns(long).to_pylist()
+    for name in long:
+        for row, value in zip(rows, table.column(name), strict=True):
+            row[name] = value.as_buffer()
+    return rows
+
+
 def score_texts(docs: DataFrame, held_out: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Score every whole text with a model of those for which ``held_out`` is false.
 
@@ -232,14 +252,16 @@ def score_texts(docs: DataFrame, held_out: Column, id_column: str = "doc_id", te
                 yield pa.RecordBatch.from_pylist([dict(zip(_names(_ROW), row, strict=True))], schema=_schema(_ROW))
 
     def scored(rows: pa.Table) -> pa.Table:
-        frequent, rows = shared.value, rows.to_pylist()
+        frequent, rows = shared.value, _dealt_rows(rows)
         words, contexts = [], []
         for row in rows:
             train = ~np.repeat(np.array(row["held_out"], bool), np.frombuffer(row["counts"], np.int32))
             rare = np.frombuffer(row["rare"], np.uint64)
             words.append(_decoded(row["words"], rare, frequent)[train])
             contexts.append(_decoded(row["contexts"], rare, frequent)[train])
-        trie = Shard(frequent, np.concatenate(words), np.concatenate(contexts))
+        # The pieces are let go before the trie is built.
+        words, contexts = np.concatenate(words), np.concatenate(contexts)
+        trie = Shard(frequent, words, contexts)
         del words, contexts
         found = []
         for row in rows:

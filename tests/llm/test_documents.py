@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -223,3 +224,16 @@ def test_common_phrases_pair_no_document_with_an_item(spark, make_docs):
 def windows_of(text, width=5):
     words = text.split()
     return [zlib.crc32(" ".join(words[i : i + width]).encode()) for i in range(len(words) - width + 1)]
+
+
+def test_a_part_of_the_trie_is_built_in_little_memory():
+    rng, size = np.random.default_rng(1), 400_000
+    words, contexts = (rng.integers(3, 400, size).astype(np.uint64) for _ in range(2))
+    table = ngram_trie.Frequent(np.array([1, 2], np.uint64), np.array([1, 1]), np.array([1]), np.array([1]))
+    tracemalloc.start()
+    trie = ngram_trie.Shard(table, words, contexts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 30 * size
+    pairs, counts = np.unique(np.stack([words, contexts]), axis=1, return_counts=True)
+    assert trie.pairs.size == len(counts) and (trie.pair_counts == counts).all()
