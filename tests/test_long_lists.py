@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import re
+from importlib import import_module
 from itertools import combinations
 
 import pytest
+from builders import pair_map
 
 from cofriends.operators import pairs
 from cofriends.operators import rosters as ros
@@ -107,3 +109,26 @@ def test_recommendations_do_not_depend_on_how_lists_are_split(spark, monkeypatch
     assert sorted(tuple(r) for r in found.collect()) == sorted(expected)
     # Listers are moved by person, not one row for each pair of people.
     assert not re.search(r"hashpartitioning\(person#\d+, candidate#", found._jdf.queryExecution().executedPlan().toString())
+
+
+@pytest.fixture
+def split_lists(spark, monkeypatch):
+    """People and their lists, with limits so low that some lists are long and some ids hubs; one id and one person are unknown."""
+    monkeypatch.setattr(import_module("cofriends.operators.wedges"), "LONG_LIST", 5)
+    lists = {f"p{i}": {f"p{(i * k) % 31}" for k in range(1, 2 + i % 9)} | {"all"} for i in range(30)}
+    rows = [(p, f) for p, friends in lists.items() for f in sorted(friends)] + [("p1", None), ("p2", None), (None, "all")]
+    return lists, spark.createDataFrame(rows, "person string, friend string")
+
+
+def moves_pairs(found) -> bool:
+    """Whether each pair of people is moved on its own."""
+    return bool(re.search(r"hashpartitioning\(person_a#\d+, person_b#", found._jdf.queryExecution().executedPlan().toString()))
+
+
+def test_common_friends_are_gathered_without_moving_pairs(split_lists):
+    lists, edges = split_lists
+    expected = {(a, b): sorted(lists[a] & lists[b]) for a, b in combinations(sorted(lists), 2)}
+    found = pairs.common_friends(edges, block_size=7)
+    assert pair_map(found) == expected and found.count() == len(expected) and not moves_pairs(found)
+    strong = pairs.pairs_with_min_common(edges, 3, block_size=7)
+    assert pair_map(strong) == {pair: friends for pair, friends in expected.items() if len(friends) > 2} and not moves_pairs(strong)
