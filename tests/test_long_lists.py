@@ -132,3 +132,11 @@ def test_common_friends_are_gathered_without_moving_pairs(split_lists):
     assert pair_map(found) == expected and found.count() == len(expected) and not moves_pairs(found)
     strong = pairs.pairs_with_min_common(edges, 3, block_size=7)
     assert pair_map(strong) == {pair: friends for pair, friends in expected.items() if len(friends) > 2} and not moves_pairs(strong)
+
+
+def test_overlap_of_lists_is_counted_without_moving_pairs(split_lists):
+    lists, edges = split_lists
+    sizes = edges.where("friend is not null").groupBy("person").count().withColumnRenamed("count", "n_friends")
+    found = pairs.common_friend_jaccard(edges, sizes, block_size=7)
+    expected = {(a, b, len(lists[a] & lists[b]), len(lists[a] | lists[b])) for a, b in combinations(sorted(lists), 2)}
+    assert {tuple(r)[:4] for r in found.collect()} == expected and not moves_pairs(found)
