@@ -140,3 +140,10 @@ def test_overlap_of_lists_is_counted_without_moving_pairs(split_lists):
     found = pairs.common_friend_jaccard(edges, sizes, block_size=7)
     expected = {(a, b, len(lists[a] & lists[b]), len(lists[a] | lists[b])) for a, b in combinations(sorted(lists), 2)}
     assert {tuple(r)[:4] for r in found.collect()} == expected and not moves_pairs(found)
+
+
+def test_repeated_friends_are_gathered_without_moving_pairs(split_lists):
+    lists, edges = split_lists
+    found = pairs.common_friends_with_duplicates(edges.selectExpr("person", "friend", "if(friend = 'all', 2L, 1L) as n"), block_size=7)
+    expected = {(a, b): sorted([*(lists[a] & lists[b]), "all", "all", "all"]) for a, b in combinations(sorted(lists), 2)}
+    assert pair_map(found) == expected | {(p, p): ["all"] for p in lists} and not moves_pairs(found)
