@@ -86,6 +86,7 @@ def pack_documents(
     id_column: str = "doc_id",
     text_column: str = "text",
     cached_words: int = CACHED_WORDS,
+    text_bytes: int = 8 << 20,
 ) -> DataFrame:
     """Encode every whole text, end it with ``end_id`` and pack the ids into sequences.
 
@@ -96,6 +97,7 @@ def pack_documents(
     a group of about ``group_sequences`` sequences at a time, so nothing is shuffled and
     memory is bounded. Repeated rows are packed once each. Python processes keep the ids of
     ``cached_words`` words after the tasks end; fewer leave more memory to other work there.
+    About ``text_bytes`` of text are encoded at a time; less takes less memory, and a little longer.
     """
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,7 +120,7 @@ def pack_documents(
             waiting.clear()
             return out
 
-        for part in slices(batches, "text", 8 << 20):
+        for part in slices(batches, "text", text_bytes):
             ids, starts = with_end_id(*encoder.encode(part.column("text")), end_id)
             data, out = ids.tobytes(), []
             for doc, begin, end in zip(part.column("doc_id").to_pylist(), starts[:-1].tolist(), starts[1:].tolist(), strict=True):

@@ -22,6 +22,8 @@ from cofriends.sources import read_table
 
 #: Few, since the stages of the next run share their Python processes with the tokenizer's cache.
 CACHED_WORDS = 50_000
+#: Little, since packing starts in processes that still hold memory of the stages before it.
+TEXT_BYTES = 2 << 20
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -56,7 +58,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents' tokens in sequences of near-equal length."""
-    return pack_documents(docs, tokenizer_file("word_bpe_49k.json"), END_ID, cached_words=CACHED_WORDS)
+    return pack_documents(docs, tokenizer_file("word_bpe_49k.json"), END_ID, cached_words=CACHED_WORDS, text_bytes=TEXT_BYTES)
 
 
 STAGES = [

@@ -76,6 +76,17 @@ def test_packing_keeps_every_token_once(make_docs, tokenizers):
         assert at <= 16
 
 
+def test_packing_a_few_bytes_at_a_time_gives_the_same_pieces(make_docs, tokenizers):
+    file = os.path.join(tokenizers, "word_bpe_49k.json")
+    rows = [*enumerate(TEXTS), (50, "word " * 100)]
+
+    def found(**options):
+        pieces = pack_documents(make_docs(rows), file, end_id=2, sequence_tokens=16, **options).collect()
+        return sorted((p["doc_id"], p["start"], p["ids"]) for p in pieces)
+
+    assert found(text_bytes=10) == found()
+
+
 # The pages below are made up for this test.
 @pytest.mark.parametrize(
     ("html", "text"),
