@@ -19,9 +19,15 @@ from cofriends.plans.common import (
     rosters,
     saved_index_lines,
 )
+from cofriends.session import stored
 from cofriends.sources import derive_roster, saved_index_entries as entries_of
 
 
+def _lists_of(people: DataFrame, adjacency: DataFrame) -> DataFrame:
+    """The lists of ``people``, stored. Those of everyone else are moved once at most, and never id by id."""
+    return stored(adjacency.select("person", "friends").join(people.select("person").distinct(), "person", "left_semi"))
+
+
 def roster_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every unordered pair of distinct members within each roster."""
     return ros.roster_pairs(ros.roster_members(rosters(spark, tables_dir)))
@@ -43,8 +49,8 @@ def roster_pair_intersections(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def common_friends_all_rosters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Common friends of member pairs, within every roster at once."""
-    adjacency = line_adjacency(spark, tables_dir)
-    return ros.roster_common_friends(ros.roster_members(rosters(spark, tables_dir)), ops.distinct_edges(adjacency))
+    members = ros.roster_members(rosters(spark, tables_dir))
+    return ros.roster_common_friends(members, stored(ops.distinct_edges(_lists_of(members, line_adjacency(spark, tables_dir)))))
 
 
 def roster_common_friends_by_name(spark: SparkSession, tables_dir: str, names: Sequence[str] | None = None) -> DataFrame:
@@ -59,15 +65,15 @@ def roster_common_friends_by_name(spark: SparkSession, tables_dir: str, names: S
 def roster_invitations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whom each roster might invite: people outside it whom at least two members list."""
     members = ros.roster_members(rosters(spark, tables_dir))
-    return ros.roster_invitations(members, ops.distinct_edges(line_adjacency(spark, tables_dir)))
+    return ros.roster_invitations(members, stored(ops.distinct_edges(_lists_of(members, line_adjacency(spark, tables_dir)))))
 
 
 def roster_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per roster: members, members with lines, pairs, and pairs sharing a friend."""
     table = rosters(spark, tables_dir)
     members = ros.roster_members(table)
-    adjacency = line_adjacency(spark, tables_dir)
-    shared = ros.roster_common_friends(members, ops.distinct_edges(adjacency))
+    adjacency = _lists_of(members, line_adjacency(spark, tables_dir))
+    shared = ros.roster_common_friends(members, stored(ops.distinct_edges(adjacency)))
     return ros.roster_coverage(table, members, derive_roster(adjacency), shared)
 
 
