@@ -58,7 +58,7 @@ def roster_common_friends_by_name(spark: SparkSession, tables_dir: str, names: S
     table = rosters(spark, tables_dir)
     named = ros.rosters_by_name(table, names)
     members = ros.roster_members(table).join(named.select("roster_id").distinct(), "roster_id", "left_semi")
-    shared = ros.roster_common_friends(members, ops.distinct_edges(line_adjacency(spark, tables_dir)))
+    shared = ros.roster_common_friends(members, stored(ops.distinct_edges(_lists_of(members, line_adjacency(spark, tables_dir)))))
     return named.join(shared, "roster_id").select("roster_name", "roster_id", "person_a", "person_b", "common_friends")
 
 

@@ -36,6 +36,7 @@ ANSWERS = {
     "roster_coverage": [(1, 3, 2, 3, 1)],
     "common_friends_all_rosters": [(1, "100", "200", ["8"])],
     "roster_invitations": [(1, 1, "8", 2)],
+    "roster_common_friends_by_name": [("choir", 1, "100", "200", ["8"])],
 }
 
 
