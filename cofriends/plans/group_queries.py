@@ -41,10 +41,9 @@ def roster_pair_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def roster_pair_intersections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every roster pair with lines and its common friends, empty ones kept."""
-    adjacency = line_adjacency(spark, tables_dir)
-    return ros.roster_pair_intersections(
-        ros.roster_members(rosters(spark, tables_dir)), ops.distinct_edges(adjacency), derive_roster(adjacency)
-    )
+    members = ros.roster_members(rosters(spark, tables_dir))
+    adjacency = _lists_of(members, line_adjacency(spark, tables_dir))
+    return ros.roster_pair_intersections(members, stored(ops.distinct_edges(adjacency)), derive_roster(adjacency))
 
 
 def common_friends_all_rosters(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -37,6 +37,7 @@ ANSWERS = {
     "common_friends_all_rosters": [(1, "100", "200", ["8"])],
     "roster_invitations": [(1, 1, "8", 2)],
     "roster_common_friends_by_name": [("choir", 1, "100", "200", ["8"])],
+    "roster_pair_intersections": [(1, "100", "200", ["8"], 1)],
 }
 
 
