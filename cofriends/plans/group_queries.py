@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cofriends import operators as ops
 from cofriends.operators import network
@@ -88,7 +89,9 @@ def request_answer_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mutual_friends_for_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every logged lookup answered against the exported pages."""
-    return req.answer_requests(pair_requests(spark, tables_dir), page_edges(spark, tables_dir))
+    requests = pair_requests(spark, tables_dir)
+    asked = requests.where("person_y is not null").select(F.explode(F.array("person_x", "person_y")).alias("person"))
+    return req.answer_requests(requests, stored(ops.distinct_edges(_lists_of(asked, pages_adjacency(spark, tables_dir)))))
 
 
 def saved_index_entries(spark: SparkSession, tables_dir: str) -> DataFrame:

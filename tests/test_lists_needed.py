@@ -38,6 +38,7 @@ ANSWERS = {
     "roster_invitations": [(1, 1, "8", 2)],
     "roster_common_friends_by_name": [("choir", 1, "100", "200", ["8"])],
     "roster_pair_intersections": [(1, "100", "200", ["8"], 1)],
+    "mutual_friends_for_requests": [(1, "100", "200", ["8"], 1), (2, "100", "500", [], 0), (3, "300", None, None, None)],
 }
 
 
