@@ -112,12 +112,18 @@ def _delivered_once(lines: DataFrame) -> DataFrame:
 
 
 def repeated_friend_entries(lines: DataFrame) -> DataFrame:
-    """Ids a person lists more than once, counting a twice-delivered file once."""
-    tokens = _delivered_once(lines).select("file_name", "line_no", "person", F.explode("friends").alias("friend"))
-    per_line = tokens.groupBy("person", "friend", "file_name", "line_no").agg(F.count(F.lit(1)).alias("n"))
+    """Ids a person lists more than once, counting a twice-delivered file once.
+
+    Each list is sorted, so an entry that differs from the one before is the first of its id on
+    that line. Lines are therefore counted without carrying their names along with every entry.
+    """
+    friends = F.sort_array("friends")
+    before = F.slice(F.concat(F.array(F.lit(None).cast("string")), friends), F.lit(1), F.size(friends))
+    entries = _delivered_once(lines).select("person", F.explode(F.arrays_zip(friends.alias("friend"), before.alias("before"))).alias("entry"))
+    first = F.when(F.col("entry.friend").eqNullSafe(F.col("entry.before")), 0).otherwise(1)
     return (
-        per_line.groupBy("person", "friend")
-        .agg(F.sum("n").cast("long").alias("n_entries"), F.count(F.lit(1)).alias("n_lines"))
+        entries.groupBy("person", F.col("entry.friend").alias("friend"))
+        .agg(F.count(F.lit(1)).alias("n_entries"), F.sum(first).alias("n_lines"))
         .where(F.col("n_entries") >= 2)
     )
 
